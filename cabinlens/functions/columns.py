@@ -51,13 +51,18 @@ def as_text(c: str | Column) -> Column:
 
 
 def round_half_up(c: str | Column, places: int) -> Column:
-    """Round half up on the decimal value of a double (0.0625 -> 0.063 at 3 places)."""
+    """Round half up on the decimal a double stands for (0.2565 -> 0.257 at 3 places).
+
+    The double is read as its shortest decimal form, so a value stored as
+    0.5205 is a tie and rounds up, whatever its binary expansion.
+    """
     return F.round(col_of(c).cast(T.DecimalType(38, 18)), places)
 
 
 def format_fixed(c: str | Column, places: int = 3) -> Column:
     """Text with a leading digit and exactly ``places`` decimals, after half-up rounding."""
-    return F.format_string(f"%.{places}f", round_half_up(c, places).cast("double"))
+    x = col_of(c)
+    return F.when(x.isNotNull(), F.format_string(f"%.{places}f", round_half_up(x, places).cast("double")))
 
 
 def format_probabilities(probability: str | Column, places: int = 3) -> Column:
