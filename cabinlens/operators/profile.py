@@ -162,33 +162,76 @@ def grid_density(df: DataFrame, x: str, y: str, width: int, x_name: str, y_name:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r of every ordered column pair over rows where both values are present.
 
-    One pass computes the co-moments of each unordered pair (``regr_*`` skip rows
-    with a null on either side); the matrix is then mirrored, so r(a, b) equals
-    r(b, a) exactly.  r is null for fewer than 2 rows or a constant side.
+    Rows are grouped by their pattern of missing values (a bit per column), and
+    one pass sums each column and each pairwise product per pattern; a pair's
+    statistics are then the sums over the patterns where both of its columns are
+    present.  This is one narrow aggregation with partial aggregation instead of
+    hundreds of per-pair aggregates, and the per-pair work runs on the few
+    pattern rows.  Values are shifted by each column's minimum first (an
+    observed value, found in a cheap first pass) so the sums stay well
+    conditioned and a constant column gives exactly zero spread.  r is null for
+    fewer than 2 rows or a constant side; the matrix is mirrored, so r(a, b)
+    equals r(b, a) exactly.
     """
     columns = list(columns)
+    k = len(columns)
     vals = {c: present(F.col(c).cast("double")) for c in columns}
-    aggs = []
-    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    for i, j in pairs:
-        a, b = vals[columns[i]], vals[columns[j]]
-        aggs += [
-            F.regr_count(a, b).alias(f"n_{i}_{j}"),
-            F.regr_sxy(a, b).alias(f"sxy_{i}_{j}"),
-            F.regr_sxx(a, b).alias(f"sxx_{i}_{j}"),
-            F.regr_syy(a, b).alias(f"syy_{i}_{j}"),
-        ]
-    wide = df.agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        n = F.col(f"n_{i}_{j}").cast("bigint")
-        sxx, syy, sxy = F.col(f"sxx_{i}_{j}"), F.col(f"syy_{i}_{j}"), F.col(f"sxy_{i}_{j}")
-        defined = (n >= 2) & (sxx > 0) & (syy > 0)
-        r = F.when(defined, F.lit(1.0) if i == j else F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy))))
-        structs.append(F.struct(F.lit(columns[i]).alias("col_a"), F.lit(columns[j]).alias("col_b"), n.alias("n_pairs"), r.alias("r")))
-        if i != j:
-            structs.append(F.struct(F.lit(columns[j]).alias("col_a"), F.lit(columns[i]).alias("col_b"), n.alias("n_pairs"), r.alias("r")))
-    return wide.select(F.inline(F.array(*structs)))
+    lows = df.agg(*[F.min(vals[c]).alias(f"lo{i}") for i, c in enumerate(columns)]).first()
+    x = {c: F.coalesce(vals[c] - F.lit(lows[f"lo{i}"] or 0.0), F.lit(0.0)) for i, c in enumerate(columns)}
+    mask = F.lit(0)
+    for i, c in enumerate(columns):
+        mask = mask + F.when(vals[c].isNull(), F.lit(1 << i)).otherwise(F.lit(0))
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    sums = df.groupBy(mask.alias("mask")).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(x[c]).alias(f"s{i}") for i, c in enumerate(columns)],
+        *[F.sum(x[columns[i]] * x[columns[j]]).alias(f"p{i}_{j}") for i, j in pairs],
+    )
+
+    # Per pattern row, one row per pair with that pair's sums where both columns are present.
+    pair_i = F.array(*[F.lit(i) for i, _ in pairs])
+    pair_j = F.array(*[F.lit(j) for _, j in pairs])
+    diagonal = F.array(*[F.lit(pairs.index((i, i))) for i in range(k)])
+    wide = sums.select(
+        "mask",
+        "n",
+        F.array(*[F.col(f"s{i}") for i in range(k)]).alias("s"),
+        F.array(*[F.col(f"p{i}_{j}") for i, j in pairs]).alias("p"),
+    )
+    long = wide.select("mask", "n", "s", "p", F.posexplode(pair_i).alias("pos", "i")).withColumn("j", pair_j[F.col("pos")])
+    present_pair = F.expr("(mask & (shiftleft(1, i) | shiftleft(1, j))) = 0")
+
+    def kept(value):
+        return F.when(present_pair, value).otherwise(F.lit(0.0))
+
+    per_pair = long.select(
+        "i",
+        "j",
+        F.when(present_pair, F.col("n")).otherwise(F.lit(0)).alias("n"),
+        kept(F.col("s")[F.col("i")]).alias("sa"),
+        kept(F.col("s")[F.col("j")]).alias("sb"),
+        kept(F.col("p").getItem(diagonal[F.col("i")])).alias("saa"),
+        kept(F.col("p").getItem(diagonal[F.col("j")])).alias("sbb"),
+        kept(F.col("p")[F.col("pos")]).alias("sab"),
+    )
+    totals = per_pair.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
+    n = F.col("n")
+    sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
+    syy = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    sxy = F.col("sab") - F.col("sa") * F.col("sb") / n
+    defined = (n >= 2) & (sxx > 0) & (syy > 0)
+    r = F.when(
+        defined,
+        F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy)))),
+    )
+    names = F.array(*[F.lit(c) for c in columns])
+    a, b = names[F.col("i")], names[F.col("j")]
+    mirrored = F.when(
+        F.col("i") == F.col("j"), F.array(F.struct(a.alias("col_a"), b.alias("col_b")))
+    ).otherwise(F.array(F.struct(a.alias("col_a"), b.alias("col_b")), F.struct(b.alias("col_a"), a.alias("col_b"))))
+    return totals.select(F.explode(mirrored).alias("pair"), n.cast("bigint").alias("n_pairs"), r.alias("r")).select(
+        "pair.col_a", "pair.col_b", "n_pairs", "r"
+    )
 
 
 def column_roles(df: DataFrame, key: str, target: str, continuous: Sequence[str]) -> DataFrame:
