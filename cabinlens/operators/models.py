@@ -49,18 +49,29 @@ BASE_SETTINGS: dict[str, dict[str, Any]] = {
 ROWS_PER_PARTITION = 200_000
 
 
-def training_frame(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+def training_frame(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION, spread: bool = False) -> DataFrame:
     """Persist model input cut into partitions of about ``rows_per_partition`` rows.
 
     Iterative learners pass over their input once per iteration; partitions
     sized by rows keep each pass's task count in line with the data, instead of
     with the file layout, and the persisted copy spares re-reading the source.
+    Learners whose passes are heavy per row (tree ensembles) ask to ``spread``
+    the input over at least every core; optimizers whose passes are light
+    (logistic regression, perceptron) keep fewer partitions, as each extra task
+    costs more in scheduling than it saves.
     """
     rows = df.count()
-    parts = max(2, -(-rows // rows_per_partition))
+    parts = max(1, -(-rows // rows_per_partition))
+    if spread:
+        parts = max(parts, df.sparkSession.sparkContext.defaultParallelism)
     return df.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def spreads(name: str) -> bool:
+    """Whether a learner's passes are heavy enough per row to use every core."""
+    return name in ("decision_tree", "random_forest", "gbt")
+
+
 def classifier(name: str, features: str = "features", label: str = "label", **params) -> Estimator:
     """A Spark ML classifier by name, reading ``features`` and ``label``."""
     settings = {**BASE_SETTINGS[name], **params}

@@ -74,7 +74,7 @@ def train_single(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     train = labelled(read_table(spark, tables_dir, "survey_train"))
     test = labelled(read_table(spark, tables_dir, "survey_test"))
     feature_model = features.robust_pipeline().fit(train)
-    train_x = models.training_frame(feature_model.transform(train).select("features", "label"))
+    train_x = models.training_frame(feature_model.transform(train).select("features", "label"), spread=models.spreads(name))
     try:
         width = models.vector_width(train_x, "features")
         clf = _classifier(name, width, SINGLE_SETTINGS[name]).fit(train_x)
@@ -131,14 +131,15 @@ def _grid_rows(spark: SparkSession, cv_model, maps: list[dict], columns: list[st
     return rows
 
 
-def grid_search_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
+def grid_search_cv(spark: SparkSession, tables_dir: str, folds: int | None = None) -> DataFrame:
     """Logistic regression over the notebook's 3 x 3 grid, 10 folds by respondent.
 
     Features are fitted once on the training responses; the folds search the
     classifier settings; the best setting is refitted on all training rows and
     the tuned model is saved.
     """
-    fixed, grid, folds = ROBUST_GRIDS["logistic_regression"]
+    fixed, grid, default_folds = ROBUST_GRIDS["logistic_regression"]
+    folds = folds or default_folds
     train = labelled(read_table(spark, tables_dir, "survey_train")).withColumn("fold", models.fold_of("id", SEED, folds))
     feature_model = features.robust_pipeline().fit(train)
     train_x = models.training_frame(feature_model.transform(train).select("features", "label", "fold"))
@@ -170,17 +171,17 @@ def fold_refit_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "reg_param double, elastic_net_param double, mean_auc double, is_best boolean")
 
 
-def train_pca_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_pca_models(spark: SparkSession, tables_dir: str, grids: dict = PCA_GRIDS) -> DataFrame:
     """The script preset: four classifiers, each cross-validated with the PCA features refitted per fold.
 
     Returns one row per (model, setting) with its mean fold AUC and best flag;
     each tuned model (its best pipeline refitted on all rows) is saved.
     """
     train = labelled(read_table(spark, tables_dir, "survey_train")).withColumn("fold", models.fold_of("id", SEED, 3))
-    train = models.training_frame(train)
+    train = models.training_frame(train, spread=True)
     rows = []
     try:
-        for name, grid in PCA_GRIDS.items():
+        for name, grid in grids.items():
             clf = models.classifier(name)
             pipeline = Pipeline(stages=[*features.pca_pipeline().getStages(), clf])
             maps = models.param_maps(clf, grid)
@@ -194,7 +195,7 @@ def train_pca_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, params string, mean_auc double, is_best boolean")
 
 
-def train_robust_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_robust_models(spark: SparkSession, tables_dir: str, grids: dict = ROBUST_GRIDS) -> DataFrame:
     """The notebook preset end to end: split, fit features, tune four classifiers, evaluate, save.
 
     Rows go 80/20 to train and holdout by a hash of the respondent id (seed 42)
@@ -210,9 +211,10 @@ def train_robust_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     feature_model.write().overwrite().save(f"{out}/features")
     holdout_x = feature_model.transform(holdout).select("features", "label")
     results = []
-    for name, (fixed, grid, folds) in ROBUST_GRIDS.items():
+    for name, (fixed, grid, folds) in grids.items():
         train_x = models.training_frame(
-            feature_model.transform(train.withColumn("fold", models.fold_of("id", SEED, folds))).select("features", "label", "fold")
+            feature_model.transform(train.withColumn("fold", models.fold_of("id", SEED, folds))).select("features", "label", "fold"),
+            spread=models.spreads(name),
         )
         try:
             width = models.vector_width(train_x, "features")
