@@ -62,6 +62,53 @@ def iqr_fences(df: DataFrame, columns: Sequence[str], relative_error: float = FE
     return [Fence(c, qs[c][0], qs[c][1]) for c in columns]
 
 
+def fences_and_medians(
+    df: DataFrame,
+    fence_columns: Sequence[str],
+    median_columns: Sequence[str],
+    fence_error: float = FENCE_ERROR,
+    median_error: float = FILL_ERROR,
+) -> tuple[list[Fence], dict[str, float | None]]:
+    """Quartile fences of some columns and median fills of others, from one pass."""
+    fa, ma = _accuracy(fence_error), _accuracy(median_error)
+    row = df.agg(
+        *[F.percentile_approx(present(F.col(c).cast("double")), [0.25, 0.75], fa).alias(f"q{i}") for i, c in enumerate(fence_columns)],
+        *[F.percentile_approx(present(F.col(c).cast("double")), 0.5, ma).alias(f"m{i}") for i, c in enumerate(median_columns)],
+    ).first()
+    fences = [
+        Fence(c, *(row[f"q{i}"] if row[f"q{i}"] is not None else (None, None))) for i, c in enumerate(fence_columns)
+    ]
+    return fences, {c: row[f"m{i}"] for i, c in enumerate(median_columns)}
+
+
+def audits(df: DataFrame, fences: Sequence[Fence]) -> tuple[DataFrame, DataFrame]:
+    """The null audit of every column and the outlier audit of the fenced ones, from one pass.
+
+    Both reports come from a single row of counts, so the table is scanned once.
+    """
+    from cabinlens.functions.columns import is_missing
+
+    columns = df.columns
+    row = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(is_missing(c, df.schema[c].dataType)).alias(f"m{i}") for i, c in enumerate(columns)],
+        *[F.count_if(_outside(f.column, f)).alias(f"o{i}") for i, f in enumerate(fences)],
+    ).first()
+    spark = df.sparkSession
+    nulls = spark.createDataFrame(
+        [(c, row[f"m{i}"]) for i, c in enumerate(columns)], "column_name string, missing_count bigint"
+    )
+    total = row["rows"]
+    outliers = spark.createDataFrame(
+        [
+            (f.column, f.lower, f.upper, row[f"o{i}"], (row[f"o{i}"] / total) if total else None)
+            for i, f in enumerate(fences)
+        ],
+        "column_name string, lower double, upper double, outlier_count bigint, outlier_share double",
+    )
+    return nulls, outliers
+
+
 def fences_frame(df: DataFrame, fences: Sequence[Fence]) -> DataFrame:
     return df.sparkSession.createDataFrame(
         [(f.column, f.q1, f.q3, f.lower, f.upper) for f in fences],

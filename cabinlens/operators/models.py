@@ -20,7 +20,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator
+from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -131,6 +131,46 @@ def cross_validator(
     )
 
 
+def grouped_cross_validate(
+    estimator: Estimator,
+    maps: list[dict],
+    data: DataFrame,
+    folds: int,
+    fold_col: str = "fold",
+    seed: int = 42,
+    parallelism: int = 16,
+    label: str = "label",
+) -> CrossValidatorModel:
+    """Grid search with precomputed folds, every (fold, setting) fit running concurrently.
+
+    Spark's ``CrossValidator`` runs the settings of one fold in parallel but the
+    folds one after another; on small inputs each fit is mostly job scheduling,
+    so here all fold-and-setting fits share one pool.  The result is a stock
+    ``CrossValidatorModel`` (mean AUC per setting, best setting refitted on all
+    rows) that saves and loads as usual.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    evaluator = auc_evaluator(label)
+    f = F.col(fold_col)
+
+    def run(task: tuple[int, int]) -> tuple[int, int, float]:
+        k, m = task
+        model = estimator.fit(data.where(f != k), maps[m])
+        return k, m, evaluator.evaluate(model.transform(data.where(f == k)))
+
+    tasks = [(k, m) for k in range(folds) for m in range(len(maps))]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(run, tasks))
+    metrics = [0.0] * len(maps)
+    for _, m, value in results:
+        metrics[m] += value / folds
+    best = max(range(len(maps)), key=lambda i: (metrics[i], -i))
+    best_model = estimator.fit(data, maps[best])
+    cv = cross_validator(estimator, maps, folds, fold_col=fold_col, seed=seed, parallelism=parallelism, label=label)
+    return cv._copyValues(CrossValidatorModel(best_model, metrics))
+
+
 def with_class_probabilities(scored: DataFrame, probability: str = "probability") -> DataFrame:
     """Add prob_0, prob_1 and a prediction of 1.0 exactly when prob_1 > 0.5."""
     p1 = vector_element(probability, 1)

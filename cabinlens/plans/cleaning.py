@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabinlens.operators import cleaning, profile
+from cabinlens.operators import cleaning
 from cabinlens.roles import SURVEY
 from cabinlens.sources.schemas import SURVEY_SCHEMA
 from cabinlens.sources.sinks import read_csv, write_csv
@@ -91,9 +91,12 @@ def clean_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     df = _train(spark, tables_dir)
     out = fresh_folder(spark, tables_dir, "clean_training_table")
-    profile.null_counts(df).write.mode("overwrite").parquet(f"{out}/null_audit")
-    cleaning.outlier_report(df, cleaning.iqr_fences(df, NUMERIC)).write.mode("overwrite").parquet(f"{out}/outlier_audit")
-    fill = cleaning.median_fills(df, ["arrival_delay"])["arrival_delay"]
+    # Three scans in all: quartiles and the median together, both audits together, the export.
+    fences, medians = cleaning.fences_and_medians(df, NUMERIC, ["arrival_delay"])
+    null_audit, outlier_audit = cleaning.audits(df, fences)
+    null_audit.write.mode("overwrite").parquet(f"{out}/null_audit")
+    outlier_audit.write.mode("overwrite").parquet(f"{out}/outlier_audit")
+    fill = medians["arrival_delay"]
     cleaned = df.withColumn("arrival_delay", cleaning.filled("arrival_delay", fill)) if fill is not None else df
     write_csv(cleaned, f"{out}/cleaned")
     return read_csv(spark, f"{out}/cleaned", SURVEY_SCHEMA)

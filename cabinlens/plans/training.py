@@ -146,7 +146,7 @@ def grid_search_cv(spark: SparkSession, tables_dir: str, folds: int | None = Non
     try:
         lr = models.classifier("logistic_regression", **fixed)
         maps = models.param_maps(lr, grid)
-        cv_model = models.cross_validator(lr, maps, folds, seed=SEED, parallelism=8).fit(train_x)
+        cv_model = models.grouped_cross_validate(lr, maps, train_x, folds, seed=SEED)
     finally:
         train_x.unpersist()
     cv_model.write().overwrite().save(fresh_folder(spark, tables_dir, "models", "grid_search_lr"))
@@ -163,7 +163,7 @@ def fold_refit_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
         lr = models.classifier("logistic_regression")
         pipeline = Pipeline(stages=[*features.pca_pipeline().getStages(), lr])
         maps = models.param_maps(lr, grid)
-        cv_model = models.cross_validator(pipeline, maps, 3, seed=SEED, parallelism=4).fit(train)
+        cv_model = models.grouped_cross_validate(pipeline, maps, train, 3, seed=SEED)
     finally:
         train.unpersist()
     cv_model.write().overwrite().save(fresh_folder(spark, tables_dir, "models", "fold_refit_lr"))
@@ -185,7 +185,7 @@ def train_pca_models(spark: SparkSession, tables_dir: str, grids: dict = PCA_GRI
             clf = models.classifier(name)
             pipeline = Pipeline(stages=[*features.pca_pipeline().getStages(), clf])
             maps = models.param_maps(clf, grid)
-            cv_model = models.cross_validator(pipeline, maps, 3, seed=SEED, parallelism=4).fit(train)
+            cv_model = models.grouped_cross_validate(pipeline, maps, train, 3, seed=SEED)
             cv_model.write().overwrite().save(fresh_folder(spark, tables_dir, "models", f"pca_{name}"))
             metrics = list(cv_model.avgMetrics)
             best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
@@ -214,7 +214,6 @@ def train_robust_models(spark: SparkSession, tables_dir: str, grids: dict = ROBU
     for name, (fixed, grid, folds) in grids.items():
         train_x = models.training_frame(
             feature_model.transform(train.withColumn("fold", models.fold_of("id", SEED, folds))).select("features", "label", "fold"),
-            spread=models.spreads(name),
         )
         try:
             width = models.vector_width(train_x, "features")
@@ -222,7 +221,7 @@ def train_robust_models(spark: SparkSession, tables_dir: str, grids: dict = ROBU
             if name == "mlp":
                 grid = [("layers", _mlp_layers(width, grid[0][1]))]
             maps = models.param_maps(clf, grid)
-            cv_model = models.cross_validator(clf, maps, folds, seed=SEED, parallelism=8).fit(train_x)
+            cv_model = models.grouped_cross_validate(clf, maps, train_x, folds, seed=SEED)
         finally:
             train_x.unpersist()
         cv_model.write().overwrite().save(f"{out}/{name}")
