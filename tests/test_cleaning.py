@@ -116,3 +116,27 @@ def test_clean_training_table_keeps_rows(spark, small_dir):
     assert raw.select(untouched).exceptAll(out.select(untouched)).count() == 0
     kept = raw.where("arrival_delay IS NOT NULL AND NOT isnan(arrival_delay)")
     assert kept.exceptAll(out).count() == 0
+
+
+def test_audits_in_one_pass_match_separate_reports(spark, small_dir):
+    from cabinlens.operators import profile
+
+    df = read_table(spark, small_dir, "survey_train")
+    fences, medians = cleaning.fences_and_medians(df, list(SURVEY.numeric), ["arrival_delay"])
+    assert fences == cleaning.iqr_fences(df, list(SURVEY.numeric))
+    assert medians == cleaning.median_fills(df, ["arrival_delay"])
+    nulls, outliers = cleaning.audits(df, fences)
+    assert sorted(nulls.collect()) == sorted(profile.null_counts(df).collect())
+    assert sorted(outliers.collect()) == sorted(cleaning.outlier_report(df, fences).collect())
+
+
+def test_csv_with_blank_index_header(spark, tmp_path):
+    from cabinlens.sources.sinks import drop_index_columns, read_csv
+
+    path = tmp_path / "upload.csv"
+    # A made-up upload whose first header cell is blank, as a pandas export writes it.
+    path.write_text(",id,A/B c\n0,7,x\n1,8,y\n")
+    df = read_csv(spark, str(path))
+    assert df.columns == ["_c0", "id", "A/B c"]
+    assert drop_index_columns(df).columns == ["id", "A/B c"]
+    assert drop_index_columns(df, key="id").columns == ["A/B c"]
