@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabinlens.workspace import checkpoint_root
+
 SCORE_BUCKETS = 4096
 
 
@@ -114,6 +116,10 @@ def cumulative_counts(
         .agg(F.count_if(y == 1.0).alias("pos"), F.count_if(y == 0.0).alias("neg"))
         .withColumn("bucket", _bucket(F.col("score"), buckets))
     )
+    # The distinct-score table feeds both the bucket offsets and the running sums;
+    # a reliable checkpoint computes it once instead of scanning the inputs twice.
+    checkpoint_root(per_score.sparkSession)
+    per_score = per_score.checkpoint(eager=True)
     totals = per_score.groupBy(*group, "bucket").agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"))
     above = Window.partitionBy(*group).orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group)

@@ -25,23 +25,42 @@ RUN = ["run_id", "model"]
 
 
 def latest_labels(test: DataFrame) -> DataFrame:
-    """(id, label) from each respondent's latest submission; label null unless exactly known."""
-    latest = test.groupBy(SURVEY.key).agg(F.max(F.struct("submitted_at", SURVEY.target)).alias("latest"))
-    return latest.select(SURVEY.key, label_of(F.col("latest").getField(SURVEY.target)).alias("label"))
+    """(id, label) from each respondent's latest submission; label null unless exactly known.
+
+    The label is mapped to a double before the reduction, so ``max_by`` keeps
+    fixed-width buffers and plans as a hash aggregation with partial aggregation.
+    Rows equal in id and submission time are copies, so ties cannot disagree.
+    """
+    return test.groupBy(SURVEY.key).agg(F.max_by(label_of(SURVEY.target), F.col("submitted_at")).alias("label"))
 
 
-def distinct_scores(stored: DataFrame) -> DataFrame:
-    """One row per (run_id, id); repeats of a pair are identical."""
-    return stored.dropDuplicates(["run_id", "id"])
+def distinct_scores(stored: DataFrame, *columns) -> DataFrame:
+    """One row per (run_id, id) with the given columns (all when none); repeats of a pair are identical.
+
+    Projecting first keeps only what a job needs through the shuffle; with
+    fixed-width columns only, the reduction plans as a hash aggregation.  The
+    run's model is fixed per run, so it joins the key at no cost.
+    """
+    if columns:
+        stored = stored.select("run_id", "model", "id", *columns)
+    return stored.dropDuplicates(["run_id", "model", "id"])
 
 
 def labelled_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scored hold-out pairs with a known label: run_id, model, id, score, prediction, label."""
-    stored = distinct_scores(read_table(spark, tables_dir, "stored_scores")).where(F.col("probability").isNotNull())
-    labels = latest_labels(read_table(spark, tables_dir, "survey_test")).where(F.col("label").isNotNull())
-    return stored.join(labels, "id").select(
-        "run_id", "model", "id", F.col("probability").getItem(1).alias("score"), "prediction", "label"
+    """Scored hold-out pairs with a known label: run_id, model, id, score, prediction, label.
+
+    P(class 1) is taken out of the array before the per-(run, id) reduction, and
+    the run's model (fixed per run) joins the key, so the reduction works on
+    fixed-width values and plans as a hash aggregation.
+    """
+    stored = (
+        read_table(spark, tables_dir, "stored_scores")
+        .where(F.col("probability").isNotNull())
+        .select("run_id", "model", "id", F.col("probability").getItem(1).alias("score"), "prediction")
+        .dropDuplicates(["run_id", "model", "id"])
     )
+    labels = latest_labels(read_table(spark, tables_dir, "survey_test")).where(F.col("label").isNotNull())
+    return stored.join(labels, "id").select("run_id", "model", "id", "score", "prediction", "label")
 
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,17 +130,14 @@ def export_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     The export goes under the session's checkpoint folder; the returned table is
     the CSV read back with its header and declared types.
     """
-    stored = distinct_scores(read_table(spark, tables_dir, "stored_scores"))
-    labels = latest_labels(read_table(spark, tables_dir, "survey_test"))
-    flat = stored.join(labels, "id", "left").select(
-        "run_id",
-        "model",
-        "id",
+    stored = distinct_scores(
+        read_table(spark, tables_dir, "stored_scores"),
         "prediction",
         F.col("probability").getItem(0).alias("prob_0"),
         F.col("probability").getItem(1).alias("prob_1"),
-        "label",
     )
+    labels = latest_labels(read_table(spark, tables_dir, "survey_test"))
+    flat = stored.join(labels, "id", "left").select("run_id", "model", "id", "prediction", "prob_0", "prob_1", "label")
     out = fresh_folder(spark, tables_dir, "export_predictions")
     write_csv(flat, out)
     return read_csv(spark, out, EXPORT_SCHEMA)
@@ -152,9 +168,11 @@ def decode_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     p is P(class 1) rounded half up to 3 places; the confidence is p or 1 - p by
     the predicted class, in whole percent, computed in decimal so halves round up.
     """
-    stored = distinct_scores(read_table(spark, tables_dir, "stored_scores"))
-    known = F.col("probability").isNotNull() & F.col("prediction").isNotNull() & F.col("probability").getItem(1).isNotNull()
-    p = round_half_up(F.col("probability").getItem(1), 3)
+    stored = distinct_scores(
+        read_table(spark, tables_dir, "stored_scores"), F.col("probability").getItem(1).alias("p1"), "prediction"
+    )
+    known = F.col("p1").isNotNull() & F.col("prediction").isNotNull()
+    p = round_half_up(F.col("p1"), 3)
     conf = F.when(F.col("prediction") == 1.0, p).otherwise(F.lit(1) - p) * F.lit(100)
     return stored.select(
         "run_id",
@@ -180,7 +198,7 @@ def sample_predictions(spark: SparkSession, tables_dir: str, n: int = 10, seed:
 
 def _scored_uploads(spark: SparkSession, tables_dir: str, with_prediction: bool) -> DataFrame:
     uploads = read_table(spark, tables_dir, "upload_batches")
-    stored = distinct_scores(read_table(spark, tables_dir, "stored_scores")).select("run_id", "id", "prediction")
+    stored = distinct_scores(read_table(spark, tables_dir, "stored_scores"), "prediction").drop("model")
     if with_prediction:
         stored = stored.where(F.col("prediction").isNotNull())
     return uploads.join(stored, "id")
