@@ -39,10 +39,10 @@ CLASSIFIERS = {
 # Fixed settings of each classifier before any grid is applied.
 BASE_SETTINGS: dict[str, dict[str, Any]] = {
     "logistic_regression": {"family": "binomial"},
-    # Tree learners: more nodes split per pass over the data, node ids cached between levels.
-    "decision_tree": {"maxMemoryInMB": 512, "cacheNodeIds": True},
-    "random_forest": {"maxMemoryInMB": 512, "cacheNodeIds": True},
-    "gbt": {"maxMemoryInMB": 512, "cacheNodeIds": True},
+    # Tree learners: node ids cached between levels instead of recomputed from the root.
+    "decision_tree": {"cacheNodeIds": True},
+    "random_forest": {"cacheNodeIds": True},
+    "gbt": {"cacheNodeIds": True},
     "mlp": {},
 }
 
