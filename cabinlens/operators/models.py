@@ -156,8 +156,15 @@ def grouped_cross_validate(
 
     def run(task: tuple[int, int]) -> tuple[int, int, float]:
         k, m = task
-        model = estimator.fit(data.where(f != k), maps[m])
-        return k, m, evaluator.evaluate(model.transform(data.where(f == k)))
+        for attempt in (1, 2):
+            try:
+                model = estimator.fit(data.where(f != k), maps[m])
+                return k, m, evaluator.evaluate(model.transform(data.where(f == k)))
+            except Exception:
+                # A fit is a chain of independent jobs; run it once more before failing the search.
+                if attempt == 2:
+                    raise
+        raise AssertionError("unreachable")
 
     tasks = [(k, m) for k in range(folds) for m in range(len(maps))]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
