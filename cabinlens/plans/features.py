@@ -74,6 +74,31 @@ def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("id", "submitted_at", *[features.as_array(f"{c}_vec").alias(f"{c}_vec") for c in CATEGORIES])
 
 
+def _one_hot_sql() -> str:
+    counts = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS n FROM survey_train WHERE {c} IS NOT NULL GROUP BY {c}"
+        for c in CATEGORIES
+    )
+    joins, vectors = [], []
+    for c in CATEGORIES:
+        joins.append(
+            f"LEFT JOIN ranked i_{c} ON i_{c}.column_name = '{c}' AND i_{c}.value = t.{c} "
+            f"CROSS JOIN (SELECT count(*) AS k FROM ranked WHERE column_name = '{c}') k_{c}"
+        )
+        vectors.append(
+            f"list_transform(range(k_{c}.k), lambda i: CASE WHEN i = i_{c}.idx THEN 1.0 ELSE 0.0 END)::DOUBLE[] AS {c}_vec"
+        )
+    return (
+        f"WITH counts AS ({counts}), ranked AS ("
+        "SELECT column_name, value, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value COLLATE \"binary\") - 1 AS idx "
+        "FROM counts) "
+        f"SELECT t.id, t.submitted_at, {', '.join(vectors)} FROM survey_test t {' '.join(joins)}"
+    )
+
+
+ONE_HOT_ENCODE_SQL = _one_hot_sql()
+
+
 def robust_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four continuous columns, median-filled and divided by their training IQR."""
     return _scale_expand(spark, tables_dir, SURVEY.continuous, "robust")

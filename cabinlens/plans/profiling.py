@@ -8,7 +8,6 @@ after the tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabinlens.operators import profile
 from cabinlens.roles import SURVEY

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from cabinlens.functions.validation import with_validity
 from cabinlens.plans.scoring import decode_scores, score, served_classifier
-from cabinlens.roles import PREDICTORS
-from cabinlens.sources.requests import parse_payloads
+from cabinlens.sources.requests import parse_payloads, payload_fields_sql
 from cabinlens.sources.tables import stream_table
 from cabinlens.streaming.runner import run_available
 from cabinlens.workspace import job_folder
@@ -66,44 +65,6 @@ def score_form_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/table")
 
 
-def _int_sql(name: str) -> str:
-    t = f"try(json_type(payload, '$.{name}'))"
-    text = f"trim(json_extract_string(payload, '$.{name}'))"
-    return (
-        f"CASE WHEN ok THEN CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(payload, '$.{name}') AS INTEGER) "
-        f"WHEN {t} = 'VARCHAR' AND regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS INTEGER) END END AS {name}"
-    )
-
-
-def _double_sql(name: str) -> str:
-    t = f"try(json_type(payload, '$.{name}'))"
-    text = f"trim(json_extract_string(payload, '$.{name}'))"
-    return (
-        f"CASE WHEN ok THEN CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(json_extract(payload, '$.{name}') AS DOUBLE) "
-        f"WHEN {t} = 'VARCHAR' AND regexp_full_match({text}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
-        f"THEN TRY_CAST({text} AS DOUBLE) END END AS {name}"
-    )
-
-
-def _string_sql(name: str) -> str:
-    return (
-        f"CASE WHEN ok AND try(json_type(payload, '$.{name}')) = 'VARCHAR' "
-        f"THEN json_extract_string(payload, '$.{name}') END AS {name}"
-    )
-
-
-def _field_sql(name: str) -> str:
-    from cabinlens.sources.schemas import PREDICTOR_SCHEMA
-    from pyspark.sql import types as T
-
-    dt = PREDICTOR_SCHEMA[name].dataType
-    if isinstance(dt, T.StringType):
-        return _string_sql(name)
-    if isinstance(dt, T.IntegerType):
-        return _int_sql(name)
-    return _double_sql(name)
-
-
 RESUME_REQUEST_INGEST_SQL = f"""
 WITH r AS (SELECT DISTINCT ON (request_id) request_id, received_at, payload FROM form_requests),
 p AS (
@@ -111,6 +72,6 @@ p AS (
          coalesce(try(json_valid(payload)) AND try(json_type(payload)) = 'OBJECT', false) AS ok
   FROM r
 )
-SELECT request_id, received_at, ok AS parse_ok, {", ".join(_field_sql(f) for f in PREDICTORS)}
+SELECT request_id, received_at, ok AS parse_ok, {payload_fields_sql()}
 FROM p
 """

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinlens.functions.columns import label_of
-from cabinlens.operators.reports import outcome_means
 from cabinlens.roles import SURVEY
 from cabinlens.sources.tables import stream_table
 from cabinlens.streaming.runner import latest_batch, publish_batches, run_available

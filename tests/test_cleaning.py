@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import pytest
 
 from cabinlens.operators import cleaning
 from cabinlens.plans import cleaning as cleaning_jobs

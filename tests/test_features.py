@@ -16,6 +16,10 @@ def test_index_categories_match_sql(spark, small_dir):
     assert_same(jobs.index_categories(spark, small_dir), duck(small_dir), jobs.INDEX_CATEGORIES_SQL)
 
 
+def test_one_hot_encode_matches_sql(spark, small_dir):
+    assert_same(jobs.one_hot_encode(spark, small_dir), duck(small_dir), jobs.ONE_HOT_ENCODE_SQL)
+
+
 def test_assemble_features_match_sql(spark, small_dir):
     assert_same(jobs.assemble_features(spark, small_dir), duck(small_dir), jobs.ASSEMBLE_FEATURES_SQL)
 
