@@ -178,6 +178,75 @@ def grouped_cross_validate(
     return cv._copyValues(CrossValidatorModel(best_model, metrics))
 
 
+def refitted_feature_cv(
+    feature_pipeline,
+    candidates: dict[str, tuple[Estimator, list[dict]]],
+    data: DataFrame,
+    folds: int,
+    fold_col: str = "fold",
+    seed: int = 42,
+    parallelism: int = 16,
+    label: str = "label",
+    features: str = "features",
+) -> dict[str, CrossValidatorModel]:
+    """Cross-validate several classifiers with the feature stages refitted inside each fold.
+
+    The feature stages depend on the fold's training rows only, never on the
+    classifier, so each fold fits them once and every classifier setting of that
+    fold reuses the transformed rows; all (classifier, setting, fold) fits then
+    share one pool.  Each classifier's best setting is refitted, features
+    included, on all rows and returned as a ``CrossValidatorModel`` over the
+    whole pipeline.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.ml import Pipeline
+
+    f = F.col(fold_col)
+    prepared = []
+    for k in range(folds):
+        fitted = feature_pipeline.fit(data.where(f != k))
+        train_k = fitted.transform(data.where(f != k)).select(features, label).persist(StorageLevel.MEMORY_AND_DISK)
+        valid_k = fitted.transform(data.where(f == k)).select(features, label).persist(StorageLevel.MEMORY_AND_DISK)
+        prepared.append((train_k, valid_k))
+    evaluator = auc_evaluator(label)
+
+    def run(task: tuple[str, int, int]) -> tuple[str, int, float]:
+        name, m, k = task
+        estimator, maps = candidates[name]
+        train_k, valid_k = prepared[k]
+        for attempt in (1, 2):
+            try:
+                model = estimator.fit(train_k, maps[m])
+                return name, m, evaluator.evaluate(model.transform(valid_k))
+            except Exception:
+                # A fit is a chain of independent jobs; run it once more before failing the search.
+                if attempt == 2:
+                    raise
+        raise AssertionError("unreachable")
+
+    tasks = [(name, m, k) for name, (_, maps) in candidates.items() for m in range(len(maps)) for k in range(folds)]
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results = list(pool.map(run, tasks))
+    finally:
+        for train_k, valid_k in prepared:
+            train_k.unpersist()
+            valid_k.unpersist()
+    tuned = {}
+    for name, (estimator, maps) in candidates.items():
+        metrics = [0.0] * len(maps)
+        for n, m, value in results:
+            if n == name:
+                metrics[m] += value / folds
+        best = max(range(len(maps)), key=lambda i: (metrics[i], -i))
+        pipeline = Pipeline(stages=[*feature_pipeline.getStages(), estimator])
+        best_model = pipeline.fit(data, maps[best])
+        cv = cross_validator(pipeline, maps, folds, fold_col=fold_col, seed=seed, parallelism=parallelism, label=label)
+        tuned[name] = cv._copyValues(CrossValidatorModel(best_model, metrics))
+    return tuned
+
+
 def with_class_probabilities(scored: DataFrame, probability: str = "probability") -> DataFrame:
     """Add prob_0, prob_1 and a prediction of 1.0 exactly when prob_1 > 0.5."""
     p1 = vector_element(probability, 1)

@@ -10,7 +10,7 @@ checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,11 +161,11 @@ def fold_refit_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = models.training_frame(train)
     try:
         lr = models.classifier("logistic_regression")
-        pipeline = Pipeline(stages=[*features.pca_pipeline().getStages(), lr])
         maps = models.param_maps(lr, grid)
-        cv_model = models.grouped_cross_validate(pipeline, maps, train, 3, seed=SEED)
+        tuned = models.refitted_feature_cv(features.pca_pipeline(), {"logistic_regression": (lr, maps)}, train, 3, seed=SEED)
     finally:
         train.unpersist()
+    cv_model = tuned["logistic_regression"]
     cv_model.write().overwrite().save(fresh_folder(spark, tables_dir, "models", "fold_refit_lr"))
     rows = _grid_rows(spark, cv_model, maps, ["regParam", "elasticNetParam"])
     return spark.createDataFrame(rows, "reg_param double, elastic_net_param double, mean_auc double, is_best boolean")
@@ -178,20 +178,22 @@ def train_pca_models(spark: SparkSession, tables_dir: str, grids: dict = PCA_GRI
     each tuned model (its best pipeline refitted on all rows) is saved.
     """
     train = labelled(read_table(spark, tables_dir, "survey_train")).withColumn("fold", models.fold_of("id", SEED, 3))
-    train = models.training_frame(train, spread=True)
-    rows = []
+    train = models.training_frame(train)
+    candidates = {}
+    for name, grid in grids.items():
+        clf = models.classifier(name)
+        candidates[name] = (clf, models.param_maps(clf, grid))
     try:
-        for name, grid in grids.items():
-            clf = models.classifier(name)
-            pipeline = Pipeline(stages=[*features.pca_pipeline().getStages(), clf])
-            maps = models.param_maps(clf, grid)
-            cv_model = models.grouped_cross_validate(pipeline, maps, train, 3, seed=SEED)
-            cv_model.write().overwrite().save(fresh_folder(spark, tables_dir, "models", f"pca_{name}"))
-            metrics = list(cv_model.avgMetrics)
-            best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
-            rows += [(name, models.describe_params(m), float(metrics[i]), i == best) for i, m in enumerate(maps)]
+        tuned = models.refitted_feature_cv(features.pca_pipeline(), candidates, train, 3, seed=SEED)
     finally:
         train.unpersist()
+    rows = []
+    for name, cv_model in tuned.items():
+        cv_model.write().overwrite().save(fresh_folder(spark, tables_dir, "models", f"pca_{name}"))
+        maps = candidates[name][1]
+        metrics = list(cv_model.avgMetrics)
+        best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
+        rows += [(name, models.describe_params(m), float(metrics[i]), i == best) for i, m in enumerate(maps)]
     return spark.createDataFrame(rows, "model string, params string, mean_auc double, is_best boolean")
 
 
