@@ -14,8 +14,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabinlens.functions.columns import label_of, split_bucket
+from cabinlens.functions.columns import label_of
 from cabinlens.operators import features, models
+from cabinlens.operators.sampling import split_sides
 from cabinlens.roles import SURVEY
 from cabinlens.sources.tables import read_table
 from cabinlens.workspace import fresh_folder
@@ -206,8 +207,7 @@ def train_robust_models(spark: SparkSession, tables_dir: str, grids: dict = ROBU
     the holdout.
     """
     data = labelled(read_table(spark, tables_dir, "survey_train"))
-    side = split_bucket("id", SEED) < 80
-    train, holdout = data.where(side), data.where(~side)
+    train, holdout = split_sides(data, key="id", seed=SEED, train_percent=80)
     out = fresh_folder(spark, tables_dir, "models", "robust_preset")
     feature_model = features.robust_pipeline().fit(train)
     feature_model.write().overwrite().save(f"{out}/features")
