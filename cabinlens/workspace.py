@@ -18,16 +18,26 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set a private one only for an unset local session."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get(_CHECKPOINT_KEY, None)
-    if root:
-        return root
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    """The shared folder named by the session, made the context's checkpoint folder too.
+
+    Spark checkpoints into a fresh subfolder per context; job folders hang off
+    the named folder itself, so fitted models and stream progress outlive one
+    session.  Only a local session without a name gets a private folder.
+    """
+    sc = spark.sparkContext
+    named = spark.conf.get(_CHECKPOINT_KEY, None)
+    current = sc.getCheckpointDir()
+    if named:
+        if not current:
+            sc.setCheckpointDir(named)
+        return named
+    if current:
+        # The context's folder is <named folder>/<context id>.
+        return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local"):
         raise RuntimeError(f"{_CHECKPOINT_KEY} must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="cabinlens-")
-    spark.sparkContext.setCheckpointDir(root)
-    root = spark.sparkContext.getCheckpointDir() or root
+    sc.setCheckpointDir(root)
     return root
 
 
