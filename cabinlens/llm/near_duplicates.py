@@ -7,8 +7,9 @@ as the posterior chance that its similarity reaches the threshold falls below ``
 The survivors' full shingle sets decide.
 
 A band shared by very many documents never yields all its pairs.  Its members are first
-compared with one hub each, which joins the bulk of a group of copies; after that only
-members that still lie in different components are compared with each other.
+compared with one hub each, which joins the bulk of a group of copies.  After that only
+members that still lie in different components are compared with each other, in blocks of
+bounded size, and a block puts out only the pairs that its signatures leave likely.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ from cabinlens.llm.storage import one_row_per_document, stored
 from cabinlens.llm.words import Texts, running, slices, stretches, windows, words
 from cabinlens.sources.tables import table_path
 
-BANDS, ROWS, BATCH = 32, 5, 32
+BANDS, ROWS, BATCH = 40, 6, 40
+#: Most documents on one side of a block of comparisons, about.
+TILE = 256
 
 
 def shingle_sets(texts: Texts, width: int) -> Iterator[np.ndarray]:
@@ -94,21 +97,46 @@ def least_matches(similarity: float, miss: float) -> np.ndarray:
     return np.array(bounds)
 
 
+def likely(left: np.ndarray, right: np.ndarray, similarity: float, miss: float) -> np.ndarray:
+    """Positions of the pairs of signatures that no batch rules out."""
+    alive, equal = np.arange(len(left)), np.zeros(len(left), np.int64)
+    for step, bound in enumerate(least_matches(similarity, miss)):
+        part = slice(step * BATCH, (step + 1) * BATCH)
+        equal = equal + (left[alive, part] == right[alive, part]).sum(axis=1)
+        alive, equal = alive[equal >= bound], equal[equal >= bound]
+    return alive
+
+
+def _signatures(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, BANDS * ROWS)
+
+
 def _likely(similarity: float, miss: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        least = least_matches(similarity, miss)
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint32).reshape(-1, BANDS * ROWS) for name in ("left", "right"))
-            alive, equal = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-            for step, bound in enumerate(least):
-                part = slice(step * BATCH, (step + 1) * BATCH)
-                equal = equal + (left[alive, part] == right[alive, part]).sum(axis=1)
-                alive, equal = alive[equal >= bound], equal[equal >= bound]
+            alive = likely(_signatures(batch.column("left")), _signatures(batch.column("right")), similarity, miss)
             yield batch.select(["a", "b"]).take(pa.array(alive))
 
     return run
 
 
+def _likely_in_tile(similarity: float, miss: float):
+    def run(tile: pa.Table) -> pa.Table:
+        side = tile["left"].to_numpy()
+        ids, groups = tile["doc_id"].to_numpy(), tile["component"].to_numpy()
+        signatures = _signatures(tile["signature"].combine_chunks())
+        rows, columns = np.flatnonzero(side), np.flatnonzero(~side)
+        found = [(rows[:0], rows[:0])]
+        for row in rows:
+            others = columns[groups[columns] != groups[row]]
+            others = others[likely(np.broadcast_to(signatures[row], (len(others), BANDS * ROWS)), signatures[others], similarity, miss)]
+            found.append((np.full(len(others), row), others))
+        left, right = (ids[np.concatenate(side)] for side in zip(*found))
+        return pa.table({"a": np.minimum(left, right), "b": np.maximum(left, right)})
+
+    return run
+
+
 def _confirmed(width: int, similarity: float):
     percent = round(similarity * 100)
 
@@ -127,7 +155,7 @@ def _confirmed(width: int, similarity: float):
     return run
 
 
-def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.8, miss: float = 1e-6) -> DataFrame:
+def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.8, miss: float = 1e-3) -> DataFrame:
     """Each document's number of shingles and the smallest doc_id of its group of near duplicates.
 
     Documents are linked when their shingle sets' Jaccard similarity is ``similarity`` or more,
@@ -143,31 +171,36 @@ def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.
 
     band = F.expr(f"transform(sequence(0, {BANDS - 1}), i -> xxhash64(i, substring(signature, i * {4 * ROWS} + 1, {4 * ROWS})))")
     entries = classes.select(F.explode(band).alias("band"), "doc_id", "n_shingles")
-    hubs = entries.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last").drop("last")
-    members = stored(entries.join(hubs, "band"), "members")
+    shared = entries.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(entries.join(shared, "band"), "members")
+    # The text that copies derive from agrees with more of them than they do with each other.
+    weight = members.groupBy("doc_id").agg(F.struct(F.sum("size").alias("size"), (-F.col("doc_id")).alias("tie")).alias("weight"))
+    hubs = members.join(weight, "doc_id").groupBy("band").agg(F.max_by("doc_id", "weight").alias("hub"))
+    members = stored(members.drop("size").join(hubs, "band"), "members")
 
-    likely, confirmed = _likely(similarity, miss), _confirmed(width, similarity)
     texts = stored(documents.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
 
     def verify(pairs: DataFrame) -> DataFrame:
-        for table, column, check in ((classes, "signature", likely), (texts, "text", confirmed)):
+        for table, column, check in ((classes, "signature", _likely(similarity, miss)), (texts, "text", _confirmed(width, similarity))):
             left, right = (table.select(F.col("doc_id").alias(key), F.col(column).alias(side)) for key, side in (("a", "left"), ("b", "right")))
             pairs = pairs.join(left, "a").join(right, "b").mapInArrow(check, "a long, b long")
         return pairs
 
-    # Most documents of a group meet its smallest member in some band: one comparison each.
+    # Most documents of a group meet its hub in some band: one comparison each.
     best = members.where("doc_id <> hub").groupBy("doc_id", "hub").count().groupBy("doc_id").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("hub"))
     links = stored(verify(best.toDF("a", "b")), "verified")
     groups = stored(components(links), "groups")
 
-    # What is left: pairs that share a band but lie in different components so far.
-    placed = members.join(groups, members.doc_id == groups.node, "left").select("band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    open_rows = stored(placed.join(mixed, "band"), "open")
-    left, right = open_rows.alias("l"), open_rows.alias("r")
-    pairs = left.join(right, F.expr(f"l.band = r.band and l.component < r.component and least(l.n_shingles, r.n_shingles) >= {similarity} * greatest(l.n_shingles, r.n_shingles) - 0.001"))
-    pairs = pairs.select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
-    more = stored(verify(pairs), "verified")
+    # What is left: members of a band outside its largest component, against the other components.
+    placed = members.join(groups, members.doc_id == groups.node, "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    parts = placed.groupBy("band", "component").agg(F.count("*").alias("size")).groupBy("band")
+    parts = parts.agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.sum("size").alias("size"), F.max("size").alias("most")).where("most < size")
+    tiles = placed.join(parts, "band").selectExpr("band", "doc_id", "component", "component <> main as minor", f"int(ceil((size - most) / {TILE})) as tall", f"int(ceil(size / {TILE})) as wide")
+    left = tiles.where("minor").selectExpr("*", "true as left", "pmod(xxhash64(doc_id), tall) as row", "explode(sequence(0, wide - 1)) as column")
+    right = tiles.selectExpr("*", "false as left", "explode(sequence(0, tall - 1)) as row", "pmod(xxhash64(doc_id), wide) as column")
+    rows = left.unionAll(right).join(classes, "doc_id").select("band", "row", "column", "left", "doc_id", "component", "signature")
+    pairs = rows.groupBy("band", "row", "column").applyInArrow(_likely_in_tile(similarity, miss), "a long, b long").distinct()
+    more = stored(verify(stored(pairs, "pairs")), "verified")
     groups = stored(components(links.unionAll(more)), "groups")
 
     of_class = ids.join(groups, ids.class_id == groups.node, "left").select("set_key", F.coalesce("component", "class_id").alias("component_id"))

@@ -158,3 +158,23 @@ def minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def as_long(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
+
+
+def lowest(grams: np.ndarray, bounds: np.ndarray, length: int, width: int) -> np.ndarray:
+    """Smallest gram inside each window of ``length`` entries; 0 where the window leaves its text.
+
+    ``width`` is the number of entries a gram spans.  Equal windows have equal smallest grams.
+    """
+    if len(grams) < length - width + 1:
+        return grams[:0]
+    return np.where(within(bounds, length), minimum(grams, length - width + 1), np.uint64(0))
+
+
+def anchors(grams: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Positions of the grams that are the smallest of some window."""
+    reach = len(grams) - len(low)
+    if not len(low):
+        return np.zeros(0, np.int64)
+    edge = np.zeros(reach, np.uint64)
+    high = ~minimum(~np.concatenate([edge, low, edge]), reach + 1)
+    return np.flatnonzero((grams == high) & (high > 0))
