@@ -33,15 +33,15 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def one_row_per_document(documents: DataFrame, *columns: str) -> DataFrame:
-    """The named columns with ``doc_id`` as a key.
+def one_row_per_document(documents: DataFrame, *columns: str, key: str = "doc_id") -> DataFrame:
+    """The named columns with ``key`` as a key.
 
-    Rows without an id are left out, and of rows that share one the smallest stays.
-    Tables whose ids are all there and distinct, the usual case, are only checked.
+    Rows without a key are left out, and of rows that share one the smallest stays.
+    Tables whose keys are all there and distinct, the usual case, are only checked.
     """
-    chosen = documents.select("doc_id", *columns)
-    odd = chosen.groupBy("doc_id").agg(F.count("*").alias("copies")).where("copies > 1 or doc_id is null")
+    chosen = documents.select(key, *columns)
+    odd = chosen.groupBy(key).agg(F.count("*").alias("copies")).where(f"copies > 1 or {key} is null")
     if odd.isEmpty():
         return chosen
-    kept = chosen.where("doc_id is not null").groupBy("doc_id").agg(F.min(F.struct(*columns)).alias("row"))
-    return kept.select("doc_id", "row.*")
+    kept = chosen.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*columns)).alias("row"))
+    return kept.select(key, "row.*")
