@@ -9,7 +9,7 @@ The survivors' full shingle sets decide.
 A band shared by very many documents never yields all its pairs.  Its members are first
 compared with one hub each, which joins the bulk of a group of copies.  After that only
 members that still lie in different components are compared with each other, in blocks of
-bounded size, and a block puts out only the pairs that its signatures leave likely.
+bounded size, and a block puts out only links that the full sets confirm.
 """
 
 from __future__ import annotations
@@ -120,19 +120,30 @@ def _likely(similarity: float, miss: float):
     return run
 
 
-def _likely_in_tile(similarity: float, miss: float):
+def similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    shared = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * shared >= percent * (len(left) + len(right) - shared)
+
+
+def _links_in_tile(width: int, similarity: float, miss: float):
+    """Links between the two sides of a block of documents, first by signatures, then by full sets."""
+
     def run(tile: pa.Table) -> pa.Table:
         side = tile["left"].to_numpy()
         ids, groups = tile["doc_id"].to_numpy(), tile["component"].to_numpy()
         signatures = _signatures(tile["signature"].combine_chunks())
         rows, columns = np.flatnonzero(side), np.flatnonzero(~side)
-        found = [(rows[:0], rows[:0])]
+        found = []
         for row in rows:
             others = columns[groups[columns] != groups[row]]
             others = others[likely(np.broadcast_to(signatures[row], (len(others), BANDS * ROWS)), signatures[others], similarity, miss)]
-            found.append((np.full(len(others), row), others))
-        left, right = (ids[np.concatenate(side)] for side in zip(*found))
-        return pa.table({"a": np.minimum(left, right), "b": np.maximum(left, right)})
+            found.extend((row, other) for other in others)
+        needed = np.unique(np.array(found, np.int64).reshape(-1, 2))
+        chosen = tile.select(["text"]).take(pa.array(needed)).combine_chunks()
+        sets = dict(zip(needed.tolist(), (one for texts in slices(chosen.to_batches()) for one in shingle_sets(texts, width))))
+        links = [(ids[a], ids[b]) for a, b in found if similar(sets[a], sets[b], round(similarity * 100))]
+        low, high = np.sort(np.array(links, np.int64).reshape(-1, 2), axis=1).T
+        return pa.table({"a": low, "b": high})
 
     return run
 
@@ -146,10 +157,7 @@ def _confirmed(width: int, similarity: float):
             for name in ("left", "right"):
                 one = pa.RecordBatch.from_arrays([batch.column(name)], ["text"])
                 sides.append((found for texts in slices(iter([one])) for found in shingle_sets(texts, width)))
-            keep = []
-            for left, right in zip(*sides):
-                shared = len(np.intersect1d(left, right, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(left) + len(right) - shared))
+            keep = [similar(left, right, percent) for left, right in zip(*sides)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
@@ -198,9 +206,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.
     tiles = placed.join(parts, "band").selectExpr("band", "doc_id", "component", "component <> main as minor", f"int(ceil((size - most) / {TILE})) as tall", f"int(ceil(size / {TILE})) as wide")
     left = tiles.where("minor").selectExpr("*", "true as left", "pmod(xxhash64(doc_id), tall) as row", "explode(sequence(0, wide - 1)) as column")
     right = tiles.selectExpr("*", "false as left", "explode(sequence(0, tall - 1)) as row", "pmod(xxhash64(doc_id), wide) as column")
-    rows = left.unionAll(right).join(classes, "doc_id").select("band", "row", "column", "left", "doc_id", "component", "signature")
-    pairs = rows.groupBy("band", "row", "column").applyInArrow(_likely_in_tile(similarity, miss), "a long, b long").distinct()
-    more = stored(verify(stored(pairs, "pairs")), "verified")
+    rows = left.unionAll(right).join(classes, "doc_id").join(texts, "doc_id").select("band", "row", "column", "left", "doc_id", "component", "signature", "text")
+    more = stored(rows.groupBy("band", "row", "column").applyInArrow(_links_in_tile(width, similarity, miss), "a long, b long").distinct(), "verified")
     groups = stored(components(links.unionAll(more)), "groups")
 
     of_class = ids.join(groups, ids.class_id == groups.node, "left").select("set_key", F.coalesce("component", "class_id").alias("component_id"))
