@@ -64,7 +64,8 @@ class Mixture:
         slots = F.round(F.col("target") * F.col("blocks") / F.col("source_size"))
         sources = sources.withColumn("slots", F.when(F.col("source_size") > 0, F.least(slots, most * F.col("blocks"))).otherwise(0).cast("long"))
         self.sources = stored(sources.withColumn("source_no", F.xxhash64(F.col("source").isNull(), "source")), "sources")
-        self.pieces = self._slots().join(self._blocks(block), ["source_no", "block"]).select("shard", "slot", "doc_id", "first", "words")
+        # Slots are made from a tiny table, so their size must not be guessed from it.
+        self.pieces = self._slots().hint("merge").join(self._blocks(block), ["source_no", "block"]).select("shard", "slot", "doc_id", "first", "words")
 
     def _blocks(self, block: int) -> DataFrame:
         """The stretch of each document in each block that it reaches into."""
