@@ -142,6 +142,20 @@ def outlier_report(df: DataFrame, fences: Sequence[Fence]) -> DataFrame:
     return wide.select(F.inline(F.array(*structs)))
 
 
+def outlier_counts(df: DataFrame, fence: Fence, group: str) -> DataFrame:
+    """Rows of each group, how many values of one column lie outside its fence, and their share."""
+    counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("row_count"), F.count_if(_outside(fence.column, fence)).alias("outlier_count"))
+    return counts.select(
+        F.lit(fence.column).alias("column_name"),
+        group,
+        F.lit(fence.lower).cast("double").alias("lower"),
+        F.lit(fence.upper).cast("double").alias("upper"),
+        "row_count",
+        "outlier_count",
+        (F.col("outlier_count") / F.col("row_count")).alias("outlier_share"),
+    )
+
+
 def outlier_rows(df: DataFrame, fence: Fence) -> DataFrame:
     """Rows whose value lies strictly outside the fence; nulls and NaN never match."""
     return df.where(_outside(fence.column, fence)).withColumns(

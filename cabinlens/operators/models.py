@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -46,30 +46,13 @@ BASE_SETTINGS: dict[str, dict[str, Any]] = {
     "mlp": {},
 }
 
-ROWS_PER_PARTITION = 200_000
+def training_frame(df: DataFrame) -> DataFrame:
+    """Persist model input in one partition per core of the cluster.
 
-
-def training_frame(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION, spread: bool = False) -> DataFrame:
-    """Persist model input cut into partitions of about ``rows_per_partition`` rows.
-
-    Iterative learners pass over their input once per iteration; partitions
-    sized by rows keep each pass's task count in line with the data, instead of
-    with the file layout, and the persisted copy spares re-reading the source.
-    Learners whose passes are heavy per row (tree ensembles) ask to ``spread``
-    the input over at least every core; optimizers whose passes are light
-    (logistic regression, perceptron) keep fewer partitions, as each extra task
-    costs more in scheduling than it saves.
+    Iterative learners pass over their input once per iteration: every core takes part in
+    each pass, whatever the file layout, and the persisted copy spares re-reading the source.
     """
-    rows = df.count()
-    parts = max(1, -(-rows // rows_per_partition))
-    if spread:
-        parts = max(parts, df.sparkSession.sparkContext.defaultParallelism)
-    return df.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def spreads(name: str) -> bool:
-    """Whether a learner's passes are heavy enough per row to use every core."""
-    return name in ("decision_tree", "random_forest", "gbt")
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def classifier(name: str, features: str = "features", label: str = "label", **params) -> Estimator:
@@ -156,15 +139,8 @@ def grouped_cross_validate(
 
     def run(task: tuple[int, int]) -> tuple[int, int, float]:
         k, m = task
-        for attempt in (1, 2):
-            try:
-                model = estimator.fit(data.where(f != k), maps[m])
-                return k, m, evaluator.evaluate(model.transform(data.where(f == k)))
-            except Exception:
-                # A fit is a chain of independent jobs; run it once more before failing the search.
-                if attempt == 2:
-                    raise
-        raise AssertionError("unreachable")
+        model = estimator.fit(data.where(f != k), maps[m])
+        return k, m, evaluator.evaluate(model.transform(data.where(f == k)))
 
     tasks = [(k, m) for k in range(folds) for m in range(len(maps))]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -175,7 +151,16 @@ def grouped_cross_validate(
     best = max(range(len(maps)), key=lambda i: (metrics[i], -i))
     best_model = estimator.fit(data, maps[best])
     cv = cross_validator(estimator, maps, folds, fold_col=fold_col, seed=seed, parallelism=parallelism, label=label)
-    return cv._copyValues(CrossValidatorModel(best_model, metrics))
+    return tuned_model(cv, best_model, metrics)
+
+
+def tuned_model(cv: CrossValidator, best: Model, metrics: list[float]) -> CrossValidatorModel:
+    """The result of a search as a model that saves and loads with the search's settings."""
+    model = CrossValidatorModel(best, metrics)
+    for param in cv.params:
+        if cv.isDefined(param) and model.hasParam(param.name):
+            model.set(model.getParam(param.name), cv.getOrDefault(param))
+    return model
 
 
 def refitted_feature_cv(
@@ -215,15 +200,8 @@ def refitted_feature_cv(
         name, m, k = task
         estimator, maps = candidates[name]
         train_k, valid_k = prepared[k]
-        for attempt in (1, 2):
-            try:
-                model = estimator.fit(train_k, maps[m])
-                return name, m, evaluator.evaluate(model.transform(valid_k))
-            except Exception:
-                # A fit is a chain of independent jobs; run it once more before failing the search.
-                if attempt == 2:
-                    raise
-        raise AssertionError("unreachable")
+        model = estimator.fit(train_k, maps[m])
+        return name, m, evaluator.evaluate(model.transform(valid_k))
 
     tasks = [(name, m, k) for name, (_, maps) in candidates.items() for m in range(len(maps)) for k in range(folds)]
     try:
@@ -243,7 +221,7 @@ def refitted_feature_cv(
         pipeline = Pipeline(stages=[*feature_pipeline.getStages(), estimator])
         best_model = pipeline.fit(data, maps[best])
         cv = cross_validator(pipeline, maps, folds, fold_col=fold_col, seed=seed, parallelism=parallelism, label=label)
-        tuned[name] = cv._copyValues(CrossValidatorModel(best_model, metrics))
+        tuned[name] = tuned_model(cv, best_model, metrics)
     return tuned
 
 

@@ -81,7 +81,9 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     """Exact number of distinct non-null values per column; 0 for an all-null column."""
     columns = list(columns or df.columns)
     spark = df.sparkSession
-    found = distinct_values(df, columns).groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+    # Instants are compared as such: as local text, two of them meet when clocks go back.
+    instants = [c for c in columns if isinstance(_dtype(df, c), T.TimestampType)]
+    found = distinct_values(df.withColumns({c: F.unix_micros(c) for c in instants}), columns).groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
     names = spark.createDataFrame([(c,) for c in columns], "column_name string")
     return names.join(found, "column_name", "left").select(
         "column_name", F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint").alias("distinct_count")
@@ -178,13 +180,17 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     vals = {c: present(F.col(c).cast("double")) for c in columns}
     lows = df.agg(*[F.min(vals[c]).alias(f"lo{i}") for i, c in enumerate(columns)]).first()
     x = {c: F.coalesce(vals[c] - F.lit(lows[f"lo{i}"] or 0.0), F.lit(0.0)) for i, c in enumerate(columns)}
-    mask = F.lit(0)
+    if k > 63:
+        raise ValueError(f"at most 63 columns can be correlated at once, not {k}")
+    mask = F.lit(0).cast("bigint")
     for i, c in enumerate(columns):
-        mask = mask + F.when(vals[c].isNull(), F.lit(1 << i)).otherwise(F.lit(0))
+        mask = mask + F.when(vals[c].isNull(), F.lit(1 << i).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
     pairs = [(i, j) for i in range(k) for j in range(i, k)]
     sums = df.groupBy(mask.alias("mask")).agg(
         F.count(F.lit(1)).alias("n"),
         *[F.sum(x[c]).alias(f"s{i}") for i, c in enumerate(columns)],
+        *[F.min(vals[c]).alias(f"min{i}") for i, c in enumerate(columns)],
+        *[F.max(vals[c]).alias(f"max{i}") for i, c in enumerate(columns)],
         *[F.sum(x[columns[i]] * x[columns[j]]).alias(f"p{i}_{j}") for i, j in pairs],
     )
 
@@ -196,10 +202,12 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         "mask",
         "n",
         F.array(*[F.col(f"s{i}") for i in range(k)]).alias("s"),
+        F.array(*[F.col(f"min{i}") for i in range(k)]).alias("least"),
+        F.array(*[F.col(f"max{i}") for i in range(k)]).alias("most"),
         F.array(*[F.col(f"p{i}_{j}") for i, j in pairs]).alias("p"),
     )
-    long = wide.select("mask", "n", "s", "p", F.posexplode(pair_i).alias("pos", "i")).withColumn("j", pair_j[F.col("pos")])
-    present_pair = F.expr("(mask & (shiftleft(1, i) | shiftleft(1, j))) = 0")
+    long = wide.select("mask", "n", "s", "least", "most", "p", F.posexplode(pair_i).alias("pos", "i")).withColumn("j", pair_j[F.col("pos")])
+    present_pair = F.expr("(mask & (shiftleft(1L, i) | shiftleft(1L, j))) = 0")
 
     def kept(value):
         return F.when(present_pair, value).otherwise(F.lit(0.0))
@@ -213,13 +221,17 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         kept(F.col("p").getItem(diagonal[F.col("i")])).alias("saa"),
         kept(F.col("p").getItem(diagonal[F.col("j")])).alias("sbb"),
         kept(F.col("p")[F.col("pos")]).alias("sab"),
+        *[F.when(present_pair, F.col(side)[F.col(at)]).alias(f"{side}_{at}") for side in ("least", "most") for at in ("i", "j")],
+    )
+    totals = per_pair.groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")],
+        *[(F.max(f"most_{at}") > F.min(f"least_{at}")).alias(f"varies_{at}") for at in ("i", "j")],
     )
-    totals = per_pair.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
     n = F.col("n")
     sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
     syy = F.col("sbb") - F.col("sb") * F.col("sb") / n
     sxy = F.col("sab") - F.col("sa") * F.col("sb") / n
-    defined = (n >= 2) & (sxx > 0) & (syy > 0)
+    defined = (n >= 2) & F.col("varies_i") & F.col("varies_j") & (sxx > 0) & (syy > 0)
     r = F.when(
         defined,
         F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy)))),

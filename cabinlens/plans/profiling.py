@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabinlens.operators import profile
 from cabinlens.roles import SURVEY
-from cabinlens.sources.tables import SURVEY_TABLES, read_table
+from cabinlens.sources.tables import SURVEY_TABLES, read_table, table_path
 from cabinlens.workspace import fresh_folder
 
 # The 18 numeric survey columns: age, distance, the 14 ratings, both delays.
@@ -27,7 +27,7 @@ def _train(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row and column counts of the five survey and scoring tables."""
-    return profile.table_shape({name: read_table(spark, tables_dir, name) for name in SURVEY_TABLES})
+    return profile.table_shape({name: spark.read.parquet(table_path(tables_dir, name)) for name in SURVEY_TABLES})
 
 
 TABLE_SHAPE_SQL = " UNION ALL ".join(
@@ -165,7 +165,7 @@ CORRELATION_MATRIX_SQL = " UNION ALL ".join(_corr_pair_sql(a, b) for a in NUMERI
 def column_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type and role of each training column, from its schema alone."""
     return profile.column_roles(
-        _train(spark, tables_dir), key=SURVEY.key, target=SURVEY.target, continuous=SURVEY.continuous
+        spark.read.parquet(table_path(tables_dir, "survey_train")), key=SURVEY.key, target=SURVEY.target, continuous=SURVEY.continuous
     )
 
 

@@ -8,11 +8,11 @@ named after the tables; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabinlens.functions.columns import label_of, present
-from cabinlens.operators import reports
+from cabinlens.operators import cleaning, reports
 from cabinlens.roles import SURVEY
 from cabinlens.sources.tables import read_table
 
@@ -118,3 +118,29 @@ FROM survey_train
 WHERE satisfaction IN ('satisfied', 'neutral or dissatisfied')
 GROUP BY origin
 """
+
+
+def segment_service_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The service gap within each pair of travel class and type, to see where which services matter.
+
+    Segments are the texts as they stand, a null class included; n counts a segment's labelled rows.
+    """
+    segment = ["travel_class", "travel_type"]
+    df = _labelled(spark, tables_dir, *segment, *SURVEY.ratings).where("label is not null")
+    means = [F.avg(F.when(F.col("label") == value, F.col(c))).alias(f"{side}_{c}") for c in SURVEY.ratings for value, side in ((1.0, "positive"), (0.0, "negative"))]
+    services = [F.struct(F.lit(c).alias("service"), F.col(f"positive_{c}").alias("mean_positive"), F.col(f"negative_{c}").alias("mean_negative")) for c in SURVEY.ratings]
+    rows = df.groupBy(*segment).agg(F.count("*").alias("n"), *means).select(*segment, "n", F.inline(F.array(*services)))
+    rows = rows.withColumn("gap", F.col("mean_positive") - F.col("mean_negative"))
+    order = Window.partitionBy(*segment).orderBy(F.round("gap", 9).desc_nulls_last(), "service")
+    return rows.withColumn("rank", F.row_number().over(order))
+
+
+def delay_outliers_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of extreme delays among satisfied and other respondents, by fences over all rows."""
+    delays = ["departure_delay", "arrival_delay"]
+    df = read_table(spark, tables_dir, "survey_train").select(SURVEY.target, *delays)
+    fences, _ = cleaning.fences_and_medians(df, delays, ["arrival_delay"])
+    by_outcome = [
+        cleaning.outlier_counts(df.where(label_of(SURVEY.target).isNotNull()), fence, SURVEY.target) for fence in fences
+    ]
+    return by_outcome[0].unionByName(by_outcome[1])

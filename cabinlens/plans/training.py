@@ -75,7 +75,7 @@ def train_single(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     train = labelled(read_table(spark, tables_dir, "survey_train"))
     test = labelled(read_table(spark, tables_dir, "survey_test"))
     feature_model = features.robust_pipeline().fit(train)
-    train_x = models.training_frame(feature_model.transform(train).select("features", "label"), spread=models.spreads(name))
+    train_x = models.training_frame(feature_model.transform(train).select("features", "label"))
     try:
         width = models.vector_width(train_x, "features")
         clf = _classifier(name, width, SINGLE_SETTINGS[name]).fit(train_x)
@@ -159,7 +159,7 @@ def fold_refit_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic regression with the PCA feature stages refitted inside each of 3 folds."""
     grid = PCA_GRIDS["logistic_regression"]
     train = labelled(read_table(spark, tables_dir, "survey_train")).withColumn("fold", models.fold_of("id", SEED, 3))
-    train = models.training_frame(train)
+    train = models.training_frame(train.select(*SURVEY.categories, *SURVEY.continuous, *SURVEY.ratings, "label", "fold"))
     try:
         lr = models.classifier("logistic_regression")
         maps = models.param_maps(lr, grid)
@@ -179,7 +179,7 @@ def train_pca_models(spark: SparkSession, tables_dir: str, grids: dict = PCA_GRI
     each tuned model (its best pipeline refitted on all rows) is saved.
     """
     train = labelled(read_table(spark, tables_dir, "survey_train")).withColumn("fold", models.fold_of("id", SEED, 3))
-    train = models.training_frame(train)
+    train = models.training_frame(train.select(*SURVEY.categories, *SURVEY.continuous, *SURVEY.ratings, "label", "fold"))
     candidates = {}
     for name, grid in grids.items():
         clf = models.classifier(name)

@@ -29,7 +29,7 @@ def publish_batches(path: str):
     """A foreachBatch function writing each batch's complete result under ``path/batch=<id>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
+        batch.repartition(1).write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
 
     return write
 

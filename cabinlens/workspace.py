@@ -45,9 +45,10 @@ def job_folder(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """A folder for one job's output over the warehouse folder ``tables_dir``.
 
     The folder name carries a digest of the warehouse path, so jobs over different
-    warehouses never share fitted models or exports.
+    warehouses never share fitted models or exports.  A URI is taken as it is given.
     """
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    where = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
+    digest = hashlib.sha1(where.encode()).hexdigest()[:12]
     return "/".join([checkpoint_root(spark).rstrip("/"), "cabinlens", digest, *parts])
 
 
