@@ -47,12 +47,13 @@ BASE_SETTINGS: dict[str, dict[str, Any]] = {
 }
 
 def training_frame(df: DataFrame) -> DataFrame:
-    """Persist model input in one partition per core of the cluster.
+    """Persist model input in even partitions, sized by Spark from the bytes that they hold.
 
-    Iterative learners pass over their input once per iteration: every core takes part in
-    each pass, whatever the file layout, and the persisted copy spares re-reading the source.
+    Iterative learners pass over their input once per iteration: rows are spread over the
+    cores whatever the file layout, without cutting a small table into many tiny tasks, and
+    the persisted copy spares re-reading the source.
     """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
+    return df.hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def classifier(name: str, features: str = "features", label: str = "label", **params) -> Estimator:

@@ -56,9 +56,9 @@ def test_job_folders_do_not_hang_on_the_working_folder(spark, tmp_path, monkeypa
     assert job_folder(spark, "s3a://bucket/tables", "x") == before
 
 
-def test_training_input_uses_every_core(spark):
-    frame = models.training_frame(spark.range(10).toDF("label"))
-    assert frame.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+def test_training_input_keeps_rows_and_spreads_large_ones(spark):
+    frame = models.training_frame(spark.range(2_000_000).selectExpr("id", "rand(1) as x", "rand(2) as y").coalesce(1))
+    assert frame.count() == 2_000_000 and frame.rdd.getNumPartitions() > 1
     frame.unpersist()
 
 
