@@ -187,13 +187,57 @@ def decode_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_predictions(spark: SparkSession, tables_dir: str, n: int = 10, seed: int = 42) -> DataFrame:
     """A seeded sample of exactly ``n`` distinct stored predictions.
 
-    Rows are ranked by a hash of the seed and their key, so every row is equally
-    likely and the choice does not depend on partitioning or file order.  The
-    ``orderBy(...).limit(n)`` plans as a top-k, not a full sort.
+    Keys are ranked by a hash of the seed and themselves, so every row is equally
+    likely and the choice does not depend on partitioning or file order.  Only the
+    ``n`` keys that win fetch their rows.
     """
-    stored = distinct_scores(read_table(spark, tables_dir, "stored_scores"))
-    h = F.xxhash64(F.lit(seed), "run_id", "id")
-    return stored.orderBy(h, "run_id", "id").limit(n).select("run_id", "model", "id", "probability", "prediction")
+    stored = read_table(spark, tables_dir, "stored_scores")
+    keys = stored.select("run_id", "id").distinct().orderBy(F.xxhash64(F.lit(seed), "run_id", "id"), "run_id", "id").limit(n)
+    rows = stored.select("run_id", "model", "id", "probability", "prediction").join(F.broadcast(keys), ["run_id", "id"])
+    return distinct_scores(rows).select("run_id", "model", "id", "probability", "prediction")
+
+
+def calibration_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed positive share per tenth of each run's scores, to see whether probabilities mean what they say.
+
+    Labels come from the hold-out or, for other respondents, from uploads whose labels agree.
+    Equal scores share a tenth, told by how many of the run's scores are lower.
+    """
+    scores = distinct_scores(read_table(spark, tables_dir, "stored_scores").where("probability is not null"), F.col("probability").getItem(1).alias("score"))
+    tested = latest_labels(read_table(spark, tables_dir, "survey_test")).withColumn("tested", F.lit(True))
+    label = label_of(SURVEY.target)
+    uploads = read_table(spark, tables_dir, "upload_batches").groupBy("id").agg(F.min(label).alias("label"), F.max(label).alias("most"))
+    uploads = uploads.where("label = most").select("id", "label", F.lit(False).alias("tested"))
+    labels = tested.unionByName(uploads).groupBy("id").agg(F.max_by("label", "tested").alias("label"))
+    counts = evaluation.cumulative_counts(scores.join(labels, "id"), RUN)
+    here = F.col("pos") + F.col("neg")
+    decile = F.expr("int(1 + 10 * (P + N - tp - fp) div (P + N))")
+    return (
+        counts.groupBy(*RUN, decile.alias("decile"))
+        .agg(F.sum(here).alias("n"), F.sum(F.col("score") * here).alias("total"), F.sum("pos").alias("pos"))
+        .select(*RUN, "decile", "n", (F.col("total") / F.col("n")).alias("mean_score"), (F.col("pos") / F.col("n")).alias("positive_share"))
+    )
+
+
+def service_recovery_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploaded respondents predicted dissatisfied, with the services they rate below satisfied respondents' mean.
+
+    A respondent's latest stored prediction counts.  Services come largest shortfall first.
+    """
+    satisfied = read_table(spark, tables_dir, "survey_train").where(F.col(SURVEY.target) == SURVEY.positive)
+    means = satisfied.agg(*[F.avg(c).alias(c) for c in SURVEY.ratings]).first()
+    latest = (
+        read_table(spark, tables_dir, "stored_scores")
+        .where("prediction is not null")
+        .groupBy("id")
+        .agg(F.max(F.struct("scored_at", "run_id", "prediction", F.col("probability").getItem(1).alias("prob_1"))).alias("last"))
+        .where("last.prediction = 0")
+    )
+    short = F.array(*[F.struct((F.col(c) - F.lit(means[c]).cast("double")).alias("gap"), F.lit(c).alias("service")) for c in SURVEY.ratings])
+    below = F.filter(short, lambda s: s.gap < 0)
+    ranked = F.array_sort(F.transform(below, lambda s: F.struct(F.round(s.gap, 9).alias("gap"), s.service.alias("service"))))
+    rows = read_table(spark, tables_dir, "upload_batches").select("batch_id", "id", *SURVEY.ratings).join(latest, "id")
+    return rows.select("batch_id", "id", "last.run_id", "last.prob_1", F.transform(ranked, lambda s: s.service).alias("weak_services"))
 
 
 def _scored_uploads(spark: SparkSession, tables_dir: str, with_prediction: bool) -> DataFrame:
@@ -273,6 +317,46 @@ SELECT run_id, model,
 FROM cum GROUP BY run_id, model
 """
 
+CALIBRATION_TABLE_SQL = """
+WITH tested AS (
+  SELECT id, arg_max(satisfaction, submitted_at) AS satisfaction FROM survey_test GROUP BY id
+), uploaded AS (
+  SELECT id, min(satisfaction) AS satisfaction FROM upload_batches
+  WHERE satisfaction IN ('satisfied', 'neutral or dissatisfied') AND id NOT IN (SELECT id FROM tested)
+  GROUP BY id HAVING count(DISTINCT satisfaction) = 1
+), labels AS (
+  SELECT id, (satisfaction = 'satisfied')::INT AS label FROM (FROM tested UNION ALL FROM uploaded)
+  WHERE satisfaction IN ('satisfied', 'neutral or dissatisfied')
+), pairs AS (
+  SELECT DISTINCT run_id, model, id, probability[2] AS score, label
+  FROM stored_scores JOIN labels USING (id) WHERE probability IS NOT NULL
+), ranked AS (
+  SELECT *, rank() OVER (PARTITION BY run_id ORDER BY score) - 1 AS lower, count(*) OVER (PARTITION BY run_id) AS m FROM pairs
+)
+SELECT run_id, model, (1 + 10 * lower // m)::INT AS decile, count(*) AS n, avg(score) AS mean_score, avg(label) AS positive_share
+FROM ranked GROUP BY ALL
+"""
+
+SERVICE_RECOVERY_LIST_SQL = f"""
+WITH last AS (
+  SELECT DISTINCT ON (id) id, run_id, prediction, probability[2] AS prob_1 FROM stored_scores
+  WHERE prediction IS NOT NULL ORDER BY id, scored_at DESC, run_id DESC
+), means AS (
+  SELECT service, avg(rating) AS usual FROM (
+    UNPIVOT (SELECT {", ".join(SURVEY.ratings)} FROM survey_train WHERE satisfaction = 'satisfied')
+    ON {", ".join(SURVEY.ratings)} INTO NAME service VALUE rating
+  ) GROUP BY service
+), uploads AS (
+  SELECT row_number() OVER () AS n, * FROM upload_batches
+), weak AS (
+  SELECT n, list(service ORDER BY round(usual - rating, 9) DESC, service) AS services FROM (
+    UNPIVOT (SELECT n, {", ".join(SURVEY.ratings)} FROM uploads) ON {", ".join(SURVEY.ratings)} INTO NAME service VALUE rating
+  ) JOIN means USING (service) WHERE rating < usual GROUP BY n
+)
+SELECT batch_id, id, run_id, prob_1, coalesce(services, []) AS weak_services
+FROM uploads JOIN last USING (id) LEFT JOIN weak USING (n) WHERE prediction = 0
+"""
+
 CONFUSION_COUNTS_SQL = _PAIRS_SQL + """
 SELECT run_id, model,
   CAST(count(*) FILTER (WHERE prediction = 1 AND label = 1) AS BIGINT) AS tp,

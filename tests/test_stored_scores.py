@@ -24,6 +24,8 @@ CASES = [
     (jobs.predicted_delay, jobs.PREDICTED_DELAY_SQL),
     (jobs.predicted_segment_counts, jobs.PREDICTED_SEGMENT_COUNTS_SQL),
     (jobs.predicted_service_gap, jobs.PREDICTED_SERVICE_GAP_SQL),
+    (jobs.calibration_table, jobs.CALIBRATION_TABLE_SQL),
+    (jobs.service_recovery_list, jobs.SERVICE_RECOVERY_LIST_SQL),
 ]
 
 
