@@ -70,11 +70,6 @@ def format_probabilities(probability: str | Column, places: int = 3) -> Column:
     return F.transform(col_of(probability), lambda x: format_fixed(x, places))
 
 
-def positive_probability(probability: str | Column) -> Column:
-    """P(class 1) from an array or ML vector of class probabilities."""
-    return col_of(probability).getItem(1)
-
-
 def vector_element(vector: str | Column, index: int) -> Column:
     """Element ``index`` of an ML vector column; a null vector gives null."""
     v = col_of(vector)

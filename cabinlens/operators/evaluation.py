@@ -15,7 +15,7 @@ bucket count or by the distinct scores of one bucket, never by the group size.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -101,19 +101,25 @@ def _bucket(score: Column, buckets: int) -> Column:
 
 
 def cumulative_counts(
-    pairs: DataFrame, group: Sequence[str], score: str = "score", label: str = "label", buckets: int = SCORE_BUCKETS
+    pairs: DataFrame,
+    group: Sequence[str],
+    score: str = "score",
+    label: str = "label",
+    buckets: int = SCORE_BUCKETS,
+    sums: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Per group and distinct score: pos, neg at that score and tp, fp at or above it, plus P and N.
 
     Scores are expected to be probabilities in [0, 1]; other values fall into the
-    edge buckets and stay correct, only less evenly spread.
+    edge buckets and stay correct, only less evenly spread.  ``sums`` are added up per
+    score in the same pass, each under its name.
     """
-    group = list(group)
+    group, sums = list(group), sums or {}
     y = F.col(label)
     per_score = (
         pairs.where(F.col(score).isNotNull() & y.isin(0.0, 1.0))
         .groupBy(*group, F.col(score).alias("score"))
-        .agg(F.count_if(y == 1.0).alias("pos"), F.count_if(y == 0.0).alias("neg"))
+        .agg(F.count_if(y == 1.0).alias("pos"), F.count_if(y == 0.0).alias("neg"), *[F.sum(c).alias(name) for name, c in sums.items()])
         .withColumn("bucket", _bucket(F.col("score"), buckets))
     )
     # The distinct-score table feeds both the bucket offsets and the running sums;
@@ -135,7 +141,7 @@ def cumulative_counts(
         Window.unboundedPreceding, Window.currentRow
     )
     running = per_score.select(
-        *group, "bucket", "score", "pos", "neg",
+        *group, "bucket", "score", "pos", "neg", *sums,
         F.sum("pos").over(inside).alias("cpos"),
         F.sum("neg").over(inside).alias("cneg"),
     )
@@ -148,23 +154,32 @@ def cumulative_counts(
         (F.col("neg_above") + F.col("cneg")).alias("fp"),
         "P",
         "N",
+        *sums,
     )
 
 
 def roc_auc(
-    pairs: DataFrame, group: Sequence[str], score: str = "score", label: str = "label", buckets: int = SCORE_BUCKETS
+    pairs: DataFrame,
+    group: Sequence[str],
+    score: str = "score",
+    label: str = "label",
+    buckets: int = SCORE_BUCKETS,
+    sums: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Probability that a random positive outscores a random negative, ties counting half.
 
-    Null for a group that lacks a class.
+    Null for a group that lacks a class.  Totals of ``sums`` per group come along under their names.
     """
-    cum = cumulative_counts(pairs, group, score, label, buckets)
+    sums = sums or {}
+    cum = cumulative_counts(pairs, group, score, label, buckets, sums)
     # Negatives strictly below a score: N - fp; ties add half of the negatives at that score.
     wins = F.col("pos").cast("double") * ((F.col("N") - F.col("fp")).cast("double") + 0.5 * F.col("neg"))
-    agg = cum.groupBy(*group).agg(F.sum(wins).alias("w"), F.first("P").alias("P"), F.first("N").alias("N"))
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sums]
+    agg = cum.groupBy(*group).agg(F.sum(wins).alias("w"), F.first("P").alias("P"), F.first("N").alias("N"), *totals)
     return agg.select(
         *group,
         F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("w") / (F.col("P").cast("double") * F.col("N"))).alias("auc"),
+        *sums,
     )
 
 

@@ -248,14 +248,9 @@ def holdout_quality(scored: DataFrame, group: Sequence[str] = (), label: str = "
     pairs = scored.where(F.col(label).isNotNull()).select(
         *group, F.col("prob_1").alias("score"), "prediction", F.col(label).alias("label")
     )
-    counts = evaluation.confusion_counts(pairs, group)
-    metrics = evaluation.metrics_from_counts(
-        counts.withColumn("rows", F.col("tp") + F.col("tn") + F.col("fp") + F.col("fn"))
-    )
-    auc = evaluation.roc_auc(pairs, group)
-    # Both sides hold one row per group; with no group key they are joined on a constant.
-    key = group or ["__all"]
-    if not group:
-        metrics, auc = metrics.withColumn("__all", F.lit(1)), auc.withColumn("__all", F.lit(1))
-    out = metrics.join(auc, key)
-    return out.drop("__all") if not group else out
+    p, y = F.col("prediction"), F.col("label")
+    cells = {"true_pos": (p == 1.0) & (y == 1.0), "true_neg": (p == 0.0) & (y == 0.0), "false_pos": (p == 1.0) & (y == 0.0), "false_neg": (p == 0.0) & (y == 1.0)}
+    found = evaluation.roc_auc(pairs, group, sums={name: F.when(cell, 1).otherwise(0) for name, cell in cells.items()})
+    counts = found.withColumnsRenamed(dict(zip(cells, ("tp", "tn", "fp", "fn"))))
+    counts = counts.withColumn("rows", F.col("tp") + F.col("tn") + F.col("fp") + F.col("fn"))
+    return evaluation.metrics_from_counts(counts).select(*group, "rows", "accuracy", "precision", "recall", "f1", "auc")

@@ -95,16 +95,12 @@ def roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per run: pairs, accuracy and ROC AUC, both rounded half up to 3 places."""
-    pairs = labelled_pairs(spark, tables_dir)
-    acc = pairs.groupBy(*RUN).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(F.when(F.col("prediction") == F.col("label"), 1.0).otherwise(0.0)).alias("accuracy"),
-    )
-    auc = evaluation.roc_auc(pairs, RUN)
-    return acc.join(auc, RUN).select(
+    right = F.when(F.col("prediction") == F.col("label"), 1).otherwise(0)
+    runs = evaluation.roc_auc(labelled_pairs(spark, tables_dir), RUN, sums={"pairs": F.lit(1), "right": right})
+    return runs.select(
         *RUN,
-        "n",
-        round_half_up("accuracy", 3).cast("double").alias("accuracy"),
+        F.col("pairs").alias("n"),
+        round_half_up(F.col("right") / F.col("pairs"), 3).cast("double").alias("accuracy"),
         round_half_up("auc", 3).cast("double").alias("auc"),
     )
 
