@@ -65,8 +65,8 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200) -> DataFrame:
             data = part.data.tobytes()
             strings.extend(data[b : e + length] for b, e in zip(begin.tolist(), end.tolist()))
         if not strings:
-            return run_rows(np.zeros(0, np.int64), np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2, [], False)
-        return run_rows(*(np.concatenate(x) for x in (ids, anchor, first, count)), strings, False)
+            return run_rows(0, np.zeros(0, np.int64), np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2, [], False)
+        return run_rows(texts["block"][0].as_py(), *(np.concatenate(x) for x in (ids, anchor, first, count)), strings, False)
 
     def unpack(strings: pa.Array) -> np.ndarray:
         data, bounds = buffers(strings)

@@ -89,7 +89,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
             count.append(end - begin + 1)
             codes = windows(running(found.codes), length).tobytes()
             passages.extend(codes[8 * b : 8 * e + 8] for b, e in zip(begin.tolist(), end.tolist()))
-        return run_rows(*(np.concatenate(x) for x in (ids, anchor, first, count)), passages, True)
+        return run_rows(texts["block"][0].as_py() if len(texts) else 0, *(np.concatenate(x) for x in (ids, anchor, first, count)), passages, True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in slices(batches):
