@@ -1,10 +1,10 @@
 """Find benchmark items inside documents, also slightly changed ones.
 
 Items and document windows of an item's length get 64-bit SimHash fingerprints of their words.
-Fingerprints are cut into one block more than the allowed Hamming radius, so two within the
-radius agree on a block; an index by block finds them all.  The similarity of the weighted
-shingles, each weighing as often as it occurs, then decides.  A window as similar as asked
-shares a shingle with its item, so only windows that reach over a shared one are hashed.
+A window as similar as asked shares a shingle with its item, so an exact index of the items'
+shingles finds all candidates, and only windows that reach over a shared one are hashed.  Those
+whose fingerprint lies outside the Hamming radius are dismissed.  The similarity of the weighted
+shingles, each weighing as often as it occurs, then decides.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def fingerprints(codes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarr
 
 
 class Items:
-    """Benchmark items with an index by shingle and one by fingerprint block."""
+    """Benchmark items with their fingerprints and an index by shingle."""
 
     def __init__(self, rows: pa.Table, width: int):
         self.width = width
@@ -64,7 +64,7 @@ class Items:
         return at[np.isin(grams[at], self.known)]
 
     def near(self, item: int, bits: np.ndarray) -> np.ndarray:
-        """Which windows agree with the item on a whole block and lie within the radius."""
+        """Which windows lie within the radius of the item; all of those agree with it on a whole block."""
         differ = bits != self.bits[item]
         block = np.add.reduceat(differ, _CUTS[:-1], axis=1) == 0
         return np.flatnonzero(block.any(axis=1) & (differ.sum(axis=1) <= RADIUS))
