@@ -222,6 +222,11 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, with all its columns."""
-    kept = near_duplicates(documents).where("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi")
+    """One document of each near-duplicate group, with all its columns.
+
+    Rows without a doc_id are left out; of rows that share one, the one with the smallest text stays.
+    """
+    others = [name for name in documents.columns if name not in ("doc_id", "text")]
+    single = one_row_per_document(documents, "text", *others)
+    kept = near_duplicates(single).where("kept").select("doc_id")
+    return single.join(kept, "doc_id", "left_semi").select(documents.columns)

@@ -53,6 +53,13 @@ def test_filter_keeps_columns_and_one_document_of_each_group(spark):
     assert {r.doc_id for r in frame.collect()} == {0, 3, 4}
 
 
+def test_filter_keeps_one_row_of_a_repeated_id(spark):
+    frame = documents(spark, [prose(1, 40), prose(2, 40)])
+    again = frame.where("doc_id = 0").selectExpr("doc_id", "'zz ' || text as text", "lang", "source", "n_chars")
+    kept = drop_near_duplicates(frame.unionAll(frame).unionAll(again))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(0, prose(1, 40)), (1, prose(2, 40))]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain = [(k, k + 1) for k in range(100, 160)]
     star = [(k, 50) for k in range(1, 40)]
