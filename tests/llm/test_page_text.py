@@ -48,6 +48,8 @@ def test_open_text_loses_what_other_pages_of_the_host_repeat(spark):
     expected = {k: f"{own[k]}\n\n{own[k][:50]}" for k in range(3)}
     expected |= {3: f"{notice}\n\n{own[3]}", 4: own[4], 5: own[4], 6: notice, 7: "no address", None: "", 9: ""}
     assert found == expected
+    repeated = {r.page_id: r.n_repeated for r in extract(frame).collect()}
+    assert repeated == {0: 15, 1: 15, 2: 15, 3: 0, 4: 0, 5: 0, 6: 11, 7: 0, None: 0, 9: 0}
 
 
 def test_whole_pages_come_back(spark, tmp_path):
