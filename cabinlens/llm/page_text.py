@@ -124,7 +124,8 @@ def extract(pages: DataFrame, length: int = 8) -> DataFrame:
     covered = dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(cover, "page long, gone binary")
     covered = stored(covered.groupBy("page").agg(F.min("gone").alias("gone")), "covered-words")
     divided = pages.select("page", "page_id", "url", "html").mapInArrow(divide, "page long, page_id long, url string, parts array<struct<place:int,text:string>>")
-    return divided.join(covered, "page").mapInArrow(cut, "page_id long, url string, text string, n_repeated long")
+    # The marks of covered words compress to a fraction of their size in memory, so their files look small enough to broadcast.
+    return divided.join(covered.hint("merge"), "page").mapInArrow(cut, "page_id long, url string, text string, n_repeated long")
 
 
 def _unique_text(parts: list[dict], gone: bytes, length: int) -> tuple[str, int]:
