@@ -46,14 +46,34 @@ BASE_SETTINGS: dict[str, dict[str, Any]] = {
     "mlp": {},
 }
 
+#: Shuffled bytes of training rows in one partition, about.
+TRAINING_PARTITION = "4m"
+
+
 def training_frame(df: DataFrame) -> DataFrame:
-    """Persist model input in even partitions, sized by Spark from the bytes that they hold.
+    """Persist model input in even partitions of about :data:`TRAINING_PARTITION` each.
 
-    Iterative learners pass over their input once per iteration: rows are spread over the
-    cores whatever the file layout, without cutting a small table into many tiny tasks, and
-    the persisted copy spares re-reading the source.
+    Iterative learners pass over their input once per iteration, and every pass starts a task per
+    partition.  Sized by bytes, a small table stays in one or two partitions, whatever the number
+    of cores, and a large one spreads over the cluster.  The persisted copy, filled here, spares
+    re-reading the source.
     """
-    return df.hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
+    settings = {
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": TRAINING_PARTITION,
+    }
+    conf = df.sparkSession.conf
+    before = {key: conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            conf.set(key, value)
+        frame = df.hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
+        frame.count()
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
+    return frame
 
 
 def classifier(name: str, features: str = "features", label: str = "label", **params) -> Estimator:

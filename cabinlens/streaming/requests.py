@@ -1,10 +1,8 @@
 """Form requests as a stream: exactly-once typed ingestion and live scoring.
 
-Both jobs read ``form_requests`` as a file stream with its declared schema,
-drop repeated deliveries of a request id (the ids seen so far live in the
-stream's checkpointed state), parse the JSON payloads with column expressions
-and append to a Parquet file sink, whose commit log makes every request land
-exactly once even when the stream is stopped and restarted.
+Both jobs read ``form_requests`` as a file stream with its declared schema, drop repeated
+deliveries of a request id by a look at the table that they write, and parse the JSON payloads
+with column expressions.  A stream that is stopped and started again goes on where it was.
 """
 
 from __future__ import annotations
@@ -16,19 +14,16 @@ from cabinlens.functions.validation import with_validity
 from cabinlens.plans.scoring import decode_scores, score, served_classifier
 from cabinlens.sources.requests import parse_payloads, payload_fields_sql
 from cabinlens.sources.tables import stream_table
-from cabinlens.streaming.runner import run_available
+from cabinlens.streaming.once import append_available
 from cabinlens.workspace import job_folder
 
-
-def _requests_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_table(spark, tables_dir, "form_requests").dropDuplicates(["request_id"])
+_KEPT = ("request_id", "received_at")
 
 
 def ingest_requests(spark: SparkSession, tables_dir: str, table: str, checkpoint: str) -> DataFrame:
     """Run the typed ingestion stream up to the available input; return the table so far."""
-    parsed = parse_payloads(_requests_stream(spark, tables_dir), keep=("request_id", "received_at"))
-    run_available(parsed.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
-    return spark.read.parquet(table)
+    stream = stream_table(spark, tables_dir, "form_requests")
+    return append_available(stream, table, checkpoint, *_KEPT, lambda rows: parse_payloads(rows, keep=_KEPT))
 
 
 def resume_request_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,23 +41,20 @@ def resume_request_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_form_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate and score streamed form requests with the served random forest.
 
-    Numeric fields take any JSON number or numeric string.  Valid requests get
-    P(class 1) rounded half up to 3 places, the class it implies, its whole-percent
-    confidence and a high-probability flag; invalid ones get nulls.
+    Valid requests get P(class 1) rounded half up to 3 places, the class it implies, its
+    whole-percent confidence and a high-probability flag; invalid ones get nulls.  A request is
+    scored once, by the model served when it first arrived.
     """
     feature_model, rf = served_classifier(spark, tables_dir, "random_forest")
-    parsed = parse_payloads(_requests_stream(spark, tables_dir), keep=("request_id",), integers_only=False)
-    checked = with_validity(parsed)
-    decoded = decode_scores(score(checked, feature_model, rf))
-    valid = F.col("is_valid")
-    out = decoded.select(
-        "request_id",
-        "is_valid",
-        *[F.when(valid, F.col(c)).alias(c) for c in ("prediction", "outcome", "confidence_pct", "high_probability")],
-    )
+
+    def scored(rows: DataFrame) -> DataFrame:
+        decoded = decode_scores(score(with_validity(parse_payloads(rows, keep=_KEPT)), feature_model, rf))
+        results = [F.when(F.col("is_valid"), F.col(c)).alias(c) for c in ("prediction", "outcome", "confidence_pct", "high_probability")]
+        return decoded.select(*_KEPT, "is_valid", *results)
+
     base = job_folder(spark, tables_dir, "streams", "scored_requests")
-    run_available(out.writeStream.format("parquet").option("path", f"{base}/table").outputMode("append"), f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table")
+    stream = stream_table(spark, tables_dir, "form_requests")
+    return append_available(stream, f"{base}/table", f"{base}/checkpoint", *_KEPT, scored).drop("received_at")
 
 
 RESUME_REQUEST_INGEST_SQL = f"""
