@@ -5,12 +5,10 @@ a scoring run), a score (P(class 1)), a prediction and a 0/1 label.
 
 The exact ROC curve and AUC need, for every distinct score, how many pairs of
 each class score at least as high.  A single running sum per group would put a
-whole group into one task, so the cumulative counts are built in two levels:
-scores are first grouped (one row per distinct score), then cut into
-fixed-width score buckets; a running sum over the bucket totals (at most
-``buckets`` rows per group) gives each bucket's offset, and a running sum
-inside each (group, bucket) finishes the job.  Every window is bounded by the
-bucket count or by the distinct scores of one bucket, never by the group size.
+whole group into one task, so scores are first grouped (one row per distinct
+score) and then dealt into ranges of equal size, wherever the scores lie.  A
+running sum over the ranges' totals gives each range its offset, and one inside
+each range finishes the job, so no window grows with a group.
 """
 
 from __future__ import annotations
@@ -22,8 +20,6 @@ from pyspark.sql import functions as F
 
 from cabinlens.workspace import checkpoint_root
 
-SCORE_BUCKETS = 4096
-
 
 def confusion_counts(pairs: DataFrame, group: Sequence[str], prediction: str = "prediction", label: str = "label") -> DataFrame:
     """tp, tn, fp, fn per group with 1 as the positive class; pairs without a prediction are skipped."""
@@ -90,29 +86,16 @@ def correctness(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def _bucket(score: Column, buckets: int) -> Column:
-    """A bucket index that never decreases as the score grows (NaN sorts last, as in Spark)."""
-    raw = F.floor(score * F.lit(buckets))
-    return (
-        F.when(F.isnan(score), F.lit(buckets - 1))
-        .otherwise(F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1)))
-        .cast("int")
-    )
-
-
 def cumulative_counts(
     pairs: DataFrame,
     group: Sequence[str],
     score: str = "score",
     label: str = "label",
-    buckets: int = SCORE_BUCKETS,
     sums: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Per group and distinct score: pos, neg at that score and tp, fp at or above it, plus P and N.
 
-    Scores are expected to be probabilities in [0, 1]; other values fall into the
-    edge buckets and stay correct, only less evenly spread.  ``sums`` are added up per
-    score in the same pass, each under its name.
+    ``sums`` are added up per score in the same pass, each under its name.
     """
     group, sums = list(group), sums or {}
     y = F.col(label)
@@ -120,32 +103,33 @@ def cumulative_counts(
         pairs.where(F.col(score).isNotNull() & y.isin(0.0, 1.0))
         .groupBy(*group, F.col(score).alias("score"))
         .agg(F.count_if(y == 1.0).alias("pos"), F.count_if(y == 0.0).alias("neg"), *[F.sum(c).alias(name) for name, c in sums.items()])
-        .withColumn("bucket", _bucket(F.col("score"), buckets))
+        .repartitionByRange(*group, "score")
+        .withColumn("range", F.spark_partition_id())
     )
-    # The distinct-score table feeds both the bucket offsets and the running sums;
-    # a reliable checkpoint computes it once instead of scanning the inputs twice.
+    # The ranges feed both their offsets and the running sums; a reliable checkpoint fixes
+    # which score lies in which and spares a second scan of the inputs.
     checkpoint_root(per_score.sparkSession)
     per_score = per_score.checkpoint(eager=True)
-    totals = per_score.groupBy(*group, "bucket").agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"))
-    above = Window.partitionBy(*group).orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    totals = per_score.groupBy(*group, "range").agg(F.sum("pos").alias("range_pos"), F.sum("neg").alias("range_neg"))
+    above = Window.partitionBy(*group).orderBy(F.col("range").desc()).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group)
     offsets = totals.select(
         *group,
-        "bucket",
-        F.coalesce(F.sum("bpos").over(above), F.lit(0)).alias("pos_above"),
-        F.coalesce(F.sum("bneg").over(above), F.lit(0)).alias("neg_above"),
-        F.sum("bpos").over(whole).alias("P"),
-        F.sum("bneg").over(whole).alias("N"),
+        "range",
+        F.coalesce(F.sum("range_pos").over(above), F.lit(0)).alias("pos_above"),
+        F.coalesce(F.sum("range_neg").over(above), F.lit(0)).alias("neg_above"),
+        F.sum("range_pos").over(whole).alias("P"),
+        F.sum("range_neg").over(whole).alias("N"),
     )
-    inside = Window.partitionBy(*group, "bucket").orderBy(F.col("score").desc()).rowsBetween(
+    inside = Window.partitionBy(*group, "range").orderBy(F.col("score").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     running = per_score.select(
-        *group, "bucket", "score", "pos", "neg", *sums,
+        *group, "range", "score", "pos", "neg", *sums,
         F.sum("pos").over(inside).alias("cpos"),
         F.sum("neg").over(inside).alias("cneg"),
     )
-    return running.join(offsets, [*group, "bucket"]).select(
+    return running.join(offsets, [*group, "range"]).select(
         *group,
         "score",
         "pos",
@@ -163,7 +147,6 @@ def roc_auc(
     group: Sequence[str],
     score: str = "score",
     label: str = "label",
-    buckets: int = SCORE_BUCKETS,
     sums: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Probability that a random positive outscores a random negative, ties counting half.
@@ -171,7 +154,7 @@ def roc_auc(
     Null for a group that lacks a class.  Totals of ``sums`` per group come along under their names.
     """
     sums = sums or {}
-    cum = cumulative_counts(pairs, group, score, label, buckets, sums)
+    cum = cumulative_counts(pairs, group, score, label, sums)
     # Negatives strictly below a score: N - fp; ties add half of the negatives at that score.
     wins = F.col("pos").cast("double") * ((F.col("N") - F.col("fp")).cast("double") + 0.5 * F.col("neg"))
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sums]
@@ -184,13 +167,13 @@ def roc_auc(
 
 
 def roc_curve(
-    pairs: DataFrame, group: Sequence[str], score: str = "score", label: str = "label", buckets: int = SCORE_BUCKETS
+    pairs: DataFrame, group: Sequence[str], score: str = "score", label: str = "label"
 ) -> DataFrame:
     """fpr and tpr at every distinct score threshold per group, plus the origin at +Infinity.
 
     A rate is null when its group has no pair of that class.
     """
-    cum = cumulative_counts(pairs, group, score, label, buckets)
+    cum = cumulative_counts(pairs, group, score, label)
     def rate(num: str, den: str) -> Column:
         return F.when(F.col(den) > 0, F.col(num) / F.col(den))
 

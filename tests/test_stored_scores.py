@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabinlens.operators import evaluation
 from cabinlens.plans import stored_scores as jobs
@@ -51,11 +52,20 @@ def test_auc_counts_ties_half(spark):
     assert evaluation.roc_auc(pairs, ["g"]).first()["auc"] == 0.875
 
 
-def test_auc_is_bucket_independent(spark):
+def test_auc_does_not_depend_on_the_ranges(spark):
     rows = [("a", (i * 37 % 101) / 100.0, float(i % 3 == 0), 0.0) for i in range(300)]
     pairs = _pairs(spark, rows)
-    one = evaluation.roc_auc(pairs, ["g"], buckets=1).first()["auc"]
-    many = evaluation.roc_auc(pairs, ["g"], buckets=64).first()["auc"]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = []
+        for ranges in ("1", "16"):
+            spark.conf.set("spark.sql.shuffle.partitions", ranges)
+            found.append(evaluation.roc_auc(pairs, ["g"]).first()["auc"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    one, many = found
     assert abs(one - many) < 1e-12
 
 
@@ -94,3 +104,24 @@ def test_decode_rounds_half_up(spark):
     got = [r[0] for r in df.select(format_fixed("x", 3)).collect()]
     assert got == ["0.063", "0.257", None]
     assert [r[0] for r in df.select(round_half_up("x", 3).cast("double")).collect()] == [0.063, 0.257, None]
+
+
+def test_running_sums_spread_piled_up_scores(spark):
+    """All scores lie close to 0 or 1, and still no range holds much more than its share."""
+    n = 40_000
+    score = "if(id % 2 = 0, id * 1e-12, 1 - id * 1e-12)"
+    pairs = spark.range(n).selectExpr(f"{score} as score", "cast(id % 3 = 0 as double) as label", "'run' as run")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = evaluation.cumulative_counts(pairs, ["run"]).withColumn("range", F.spark_partition_id())
+        sizes = [r["count"] for r in found.groupBy("range").count().collect()]
+        auc = evaluation.roc_auc(pairs, ["run"]).first().auc
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) == n and len(sizes) >= 4 and max(sizes) < n / 2
+    rows = sorted((r.score, r.label) for r in pairs.collect())
+    below = wins = 0
+    for _, label in rows:
+        wins += below * label
+        below += 1 - label
+    assert abs(auc - wins / (below * (n - below))) < 1e-12
