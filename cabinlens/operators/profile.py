@@ -9,9 +9,11 @@ that fills a third of the table costs no more than a rare one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,17 +79,39 @@ def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return column_values(df, columns).distinct()
 
 
+def _comparable(df: DataFrame, name: str) -> tuple[str, Column]:
+    """A column as the narrowest of three types that keeps its values apart: bigint, double or string."""
+    kind, value = _dtype(df, name), F.col(name)
+    if isinstance(kind, T.TimestampType):
+        # As local text, two instants meet when clocks go back.
+        return "bigint", F.unix_micros(value)
+    if isinstance(kind, T.DateType):
+        return "bigint", F.unix_date(value).cast("bigint")
+    if isinstance(kind, (T.IntegralType, T.BooleanType)):
+        return "bigint", value.cast("bigint")
+    if isinstance(kind, (T.DoubleType, T.FloatType)):
+        return "double", value.cast("double")
+    text = as_text(value)
+    return "string", F.when(F.octet_length(text) > 64, F.concat(F.lit("sha256:"), F.sha2(text, 256))).otherwise(text)
+
+
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Exact number of distinct non-null values per column; 0 for an all-null column."""
+    """Exact number of distinct non-null values per column; 0 for an all-null column.
+
+    Numbers, dates and instants are compared as numbers, and texts over 64 bytes by their SHA-256
+    digest, so a column of long comments or of distinct times shuffles a few bytes per value.
+    """
     columns = list(columns or df.columns)
-    spark = df.sparkSession
-    # Instants are compared as such: as local text, two of them meet when clocks go back.
-    instants = [c for c in columns if isinstance(_dtype(df, c), T.TimestampType)]
-    found = distinct_values(df.withColumns({c: F.unix_micros(c) for c in instants}), columns).groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
-    names = spark.createDataFrame([(c,) for c in columns], "column_name string")
-    return names.join(found, "column_name", "left").select(
-        "column_name", F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint").alias("distinct_count")
-    )
+    typed: dict[str, list[tuple[str, Column]]] = {}
+    for name in columns:
+        kind, value = _comparable(df, name)
+        typed.setdefault(kind, []).append((name, value))
+    found = df.sparkSession.createDataFrame([(c, 0) for c in columns], "column_name string, distinct_count long")
+    for group in typed.values():
+        long = df.select(*[value.alias(name) for name, value in group]).unpivot([], [name for name, _ in group], "column_name", "value")
+        counts = long.where("value is not null").distinct().groupBy("column_name").agg(F.count("*").alias("distinct_count"))
+        found = found.unionAll(counts)
+    return found.groupBy("column_name").agg(F.max("distinct_count").alias("distinct_count"))
 
 
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.05) -> DataFrame:
@@ -161,89 +185,72 @@ def grid_density(df: DataFrame, x: str, y: str, width: int, x_name: str, y_name:
     return cells.groupBy(x_name, y_name).agg(F.count(F.lit(1)).alias("n"))
 
 
+#: What a pair of columns adds up over the rows that hold both: how many, sums, squares, product, and the range of each.
+_PAIR_SUMS = ("n", "sa", "sb", "saa", "sbb", "sab")
+_PAIR_RANGES = ("least_a", "most_a", "least_b", "most_b")
+
+
+def _pair_sums(x: np.ndarray) -> dict[str, np.ndarray]:
+    """Matrices of the pair sums and ranges over one block of rows; missing values are NaN."""
+    held = ~np.isnan(x)
+    value, here = np.where(held, x, 0.0), held.astype(float)
+    sums, squares = value.T @ here, (value * value).T @ here
+    least, most = (np.repeat(f(np.where(held, x, edge), axis=0, initial=edge)[:, None], x.shape[1], axis=1) for f, edge in ((np.min, np.inf), (np.max, -np.inf)))
+    for other in np.flatnonzero(~held.all(axis=0)):
+        rows = x[held[:, other]]
+        least[:, other] = np.fmin.reduce(rows, axis=0, initial=np.inf)
+        most[:, other] = np.fmax.reduce(rows, axis=0, initial=-np.inf)
+    return {
+        "n": here.T @ here, "sa": sums, "sb": sums.T, "saa": squares, "sbb": squares.T, "sab": value.T @ value,
+        "least_a": least, "most_a": most, "least_b": least.T, "most_b": most.T,
+    }
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r of every ordered column pair over rows where both values are present.
 
-    Rows are grouped by their pattern of missing values (a bit per column), and
-    one pass sums each column and each pairwise product per pattern; a pair's
-    statistics are then the sums over the patterns where both of its columns are
-    present.  This is one narrow aggregation with partial aggregation instead of
-    hundreds of per-pair aggregates, and the per-pair work runs on the few
-    pattern rows.  Values are shifted by each column's minimum first (an
-    observed value, found in a cheap first pass) so the sums stay well
-    conditioned and a constant column gives exactly zero spread.  r is null for
-    fewer than 2 rows or a constant side; the matrix is mirrored, so r(a, b)
-    equals r(b, a) exactly.
+    Each task multiplies blocks of rows with their transpose, next to the same products of masks
+    that mark the values present, and adds the results up; Spark adds up the tasks' matrices.  Values
+    are shifted by one seen near the start of the table, so the sums stay well conditioned.  r is
+    null for fewer than 2 rows or a constant side; the matrix is mirrored, so r(a, b) equals r(b, a).
     """
     columns = list(columns)
     k = len(columns)
-    vals = {c: present(F.col(c).cast("double")) for c in columns}
-    lows = df.agg(*[F.min(vals[c]).alias(f"lo{i}") for i, c in enumerate(columns)]).first()
-    x = {c: F.coalesce(vals[c] - F.lit(lows[f"lo{i}"] or 0.0), F.lit(0.0)) for i, c in enumerate(columns)}
-    if k > 63:
-        raise ValueError(f"at most 63 columns can be correlated at once, not {k}")
-    mask = F.lit(0).cast("bigint")
-    for i, c in enumerate(columns):
-        mask = mask + F.when(vals[c].isNull(), F.lit(1 << i).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
-    pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    sums = df.groupBy(mask.alias("mask")).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.sum(x[c]).alias(f"s{i}") for i, c in enumerate(columns)],
-        *[F.min(vals[c]).alias(f"min{i}") for i, c in enumerate(columns)],
-        *[F.max(vals[c]).alias(f"max{i}") for i, c in enumerate(columns)],
-        *[F.sum(x[columns[i]] * x[columns[j]]).alias(f"p{i}_{j}") for i, j in pairs],
-    )
-
-    # Per pattern row, one row per pair with that pair's sums where both columns are present.
-    pair_i = F.array(*[F.lit(i) for i, _ in pairs])
-    pair_j = F.array(*[F.lit(j) for _, j in pairs])
-    diagonal = F.array(*[F.lit(pairs.index((i, i))) for i in range(k)])
-    wide = sums.select(
-        "mask",
-        "n",
-        F.array(*[F.col(f"s{i}") for i in range(k)]).alias("s"),
-        F.array(*[F.col(f"min{i}") for i in range(k)]).alias("least"),
-        F.array(*[F.col(f"max{i}") for i in range(k)]).alias("most"),
-        F.array(*[F.col(f"p{i}_{j}") for i, j in pairs]).alias("p"),
+    values = df.select(*[present(F.col(c).cast("double")).alias(f"c{i}") for i, c in enumerate(columns)])
+    seen = values.limit(1000).agg(*[F.min(c).alias(c) for c in values.columns]).first()
+    shift = np.array([0.0 if low is None or np.isinf(low) else low for low in seen])
+    first, second = np.triu_indices(k)
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                found = _pair_sums(np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns]).astype(float) - shift)
+                if total is not None:
+                    found = {name: (np.minimum if "least" in name else np.maximum if "most" in name else np.add)(total[name], part) for name, part in found.items()}
+                total = found
+        if total is not None:
+            yield pa.record_batch({"i": first.astype(np.int32), "j": second.astype(np.int32)} | {name: part[first, second] for name, part in total.items()})
+
+    schema = "i int, j int, " + ", ".join(f"{name} double" for name in (*_PAIR_SUMS, *_PAIR_RANGES))
+    pairs = df.sparkSession.createDataFrame([(int(i), int(j)) for i, j in zip(first, second)], "i int, j int")
+    totals = values.mapInArrow(multiply, schema).groupBy("i", "j").agg(
+        *[F.sum(name).alias(name) for name in _PAIR_SUMS],
+        *[(F.max(f"most_{side}") > F.min(f"least_{side}")).alias(f"varies_{side}") for side in "ab"],
     )
-    long = wide.select("mask", "n", "s", "least", "most", "p", F.posexplode(pair_i).alias("pos", "i")).withColumn("j", pair_j[F.col("pos")])
-    present_pair = F.expr("(mask & (shiftleft(1L, i) | shiftleft(1L, j))) = 0")
-
-    def kept(value):
-        return F.when(present_pair, value).otherwise(F.lit(0.0))
-
-    per_pair = long.select(
-        "i",
-        "j",
-        F.when(present_pair, F.col("n")).otherwise(F.lit(0)).alias("n"),
-        kept(F.col("s")[F.col("i")]).alias("sa"),
-        kept(F.col("s")[F.col("j")]).alias("sb"),
-        kept(F.col("p").getItem(diagonal[F.col("i")])).alias("saa"),
-        kept(F.col("p").getItem(diagonal[F.col("j")])).alias("sbb"),
-        kept(F.col("p")[F.col("pos")]).alias("sab"),
-        *[F.when(present_pair, F.col(side)[F.col(at)]).alias(f"{side}_{at}") for side in ("least", "most") for at in ("i", "j")],
-    )
-    totals = per_pair.groupBy("i", "j").agg(
-        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")],
-        *[(F.max(f"most_{at}") > F.min(f"least_{at}")).alias(f"varies_{at}") for at in ("i", "j")],
-    )
-    n = F.col("n")
+    totals = pairs.join(totals, ["i", "j"], "left")
+    n = F.coalesce("n", F.lit(0.0))
     sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
     syy = F.col("sbb") - F.col("sb") * F.col("sb") / n
     sxy = F.col("sab") - F.col("sa") * F.col("sb") / n
-    defined = (n >= 2) & F.col("varies_i") & F.col("varies_j") & (sxx > 0) & (syy > 0)
-    r = F.when(
-        defined,
-        F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy)))),
-    )
+    bounded = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy)))
+    r = F.when((n >= 2) & F.col("varies_a") & F.col("varies_b") & (sxx > 0) & (syy > 0), F.when(F.col("i") == F.col("j"), 1.0).otherwise(bounded))
     names = F.array(*[F.lit(c) for c in columns])
-    a, b = names[F.col("i")], names[F.col("j")]
-    mirrored = F.when(
-        F.col("i") == F.col("j"), F.array(F.struct(a.alias("col_a"), b.alias("col_b")))
-    ).otherwise(F.array(F.struct(a.alias("col_a"), b.alias("col_b")), F.struct(b.alias("col_a"), a.alias("col_b"))))
-    return totals.select(F.explode(mirrored).alias("pair"), n.cast("bigint").alias("n_pairs"), r.alias("r")).select(
-        "pair.col_a", "pair.col_b", "n_pairs", "r"
-    )
+    a, b = names.getItem(F.col("i")), names.getItem(F.col("j"))
+    one, other = F.struct(a.alias("col_a"), b.alias("col_b")), F.struct(b.alias("col_a"), a.alias("col_b"))
+    mirrored = F.when(F.col("i") == F.col("j"), F.array(one)).otherwise(F.array(one, other))
+    found = totals.select(F.explode(mirrored).alias("pair"), n.cast("bigint").alias("n_pairs"), r.alias("r"))
+    return found.select("pair.col_a", "pair.col_b", "n_pairs", "r")
 
 
 def column_roles(df: DataFrame, key: str, target: str, continuous: Sequence[str]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Hand-checked cases of values that are easy to get wrong."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from cabinlens.operators import models, profile
@@ -42,6 +44,28 @@ def test_correlation_of_many_columns_and_constant_fractions(spark):
     assert found["c1", "c2"][0] == 20 and found["c1", "c8"][1] is not None
 
 
+def test_correlation_of_two_hundred_columns_with_gaps(spark):
+    draw = np.random.default_rng(1)
+    x = draw.normal(1e6, 1, (400, 200)) + draw.normal(0, 1, (400, 1))
+    x[draw.random(x.shape) < 0.1] = np.nan
+    names = [f"c{k}" for k in range(200)]
+    frame = spark.createDataFrame(pd.DataFrame(x, columns=names)).repartition(3)
+    found = {(r.col_a, r.col_b): (r.n_pairs, r.r) for r in profile.correlation_matrix(frame, names).collect()}
+    assert len(found) == 200 * 200
+    expected = pd.DataFrame(x, columns=names).corr()
+    for a, b in (("c0", "c1"), ("c150", "c199"), ("c7", "c3"), ("c5", "c5")):
+        assert abs(found[a, b][1] - expected.loc[a, b]) < 1e-9
+        assert found[a, b][0] == int((~np.isnan(x[:, int(a[1:])]) & ~np.isnan(x[:, int(b[1:])])).sum())
+
+
+def test_distinct_values_of_every_type(spark):
+    long = "x" * 100
+    rows = "(1, true, -0.0D, 'a', 1.50, 'LONG1'), (1, false, 0.0D, 'A', 1.5, 'LONG2'), (2, null, double('NaN'), '', 2, 'LONG1'), (null, true, double('NaN'), null, null, null)"
+    frame = spark.sql(f"select * from values {rows.replace('LONG', long)} as t(i, b, d, s, m, l)").selectExpr("*", "date '2020-01-01' as day", "cast(null as int) as none")
+    found = {r.column_name: r.distinct_count for r in profile.distinct_counts(frame).collect()}
+    assert found == {"i": 2, "b": 2, "d": 2, "s": 3, "m": 2, "l": 2, "day": 1, "none": 0}
+
+
 def test_shape_and_roles_come_from_the_file(spark, tiny_dir, tmp_path):
     for name in profiling.SURVEY_TABLES:
         spark.read.parquet(f"{tiny_dir}/{name}.parquet").withColumn("extra", F.lit(1)).write.parquet(f"{tmp_path}/{name}.parquet")
