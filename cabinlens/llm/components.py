@@ -14,9 +14,11 @@ from cabinlens.llm.storage import stored
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Map each node of ``links`` (a, b) to the smallest node it can reach: (node, component)."""
-    edges = stored(_larger_first(links.toDF("a", "b")), "links")
-    before = None
+    """Map each node of ``links`` (a, b) to the smallest node it can reach: (node, component).
+
+    ``links`` is read twice, so it should be a stored table.
+    """
+    edges = _larger_first(links.toDF("a", "b"))
     while True:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
@@ -24,14 +26,18 @@ def components(links: DataFrame) -> DataFrame:
         large = _larger_first(large.unionAll(least.select("a", F.col("low").alias("b"))))
         down = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(down, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).unionAll(down.select("a", F.col("low").alias("b")))
-        edges = stored(_larger_first(small), "links")
-        after = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if after == before:
+        edges = stored(_larger_first(small).distinct(), "links")
+        if _all_stars(edges):
             break
-        before = after
     tops = edges.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(tops)
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node points at one other, which points nowhere itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("out")).unionAll(edges.select("b", F.lit(0)).distinct())
+    return ends.groupBy("node").agg(F.sum("out").alias("out"), F.count("*").alias("all")).where("out > 0 and all > 1").isEmpty()
+
+
 def _larger_first(links: DataFrame) -> DataFrame:
-    return links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))

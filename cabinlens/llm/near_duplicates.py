@@ -133,9 +133,11 @@ def _links_in_tile(width: int, similarity: float, miss: float):
         ids, groups = tile["doc_id"].to_numpy(), tile["component"].to_numpy()
         signatures = _signatures(tile["signature"].combine_chunks())
         rows, columns = np.flatnonzero(side), np.flatnonzero(~side)
-        found = []
+        # The first batch rules out most pairs; only the others' whole signatures are looked at.
+        heads, least, found = signatures[columns, :BATCH], least_matches(similarity, miss)[0], []
         for row in rows:
-            others = columns[groups[columns] != groups[row]]
+            close = np.count_nonzero(heads == signatures[row, :BATCH], axis=1) >= least
+            others = columns[close & (groups[columns] != groups[row])]
             others = others[likely(np.broadcast_to(signatures[row], (len(others), BANDS * ROWS)), signatures[others], similarity, miss)]
             found.extend((row, other) for other in others)
         needed = np.unique(np.array(found, np.int64).reshape(-1, 2))
@@ -197,7 +199,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.
     # Most documents of a group meet its hub in some band: one comparison each.
     best = members.where("doc_id <> hub").groupBy("doc_id", "hub").count().groupBy("doc_id").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("hub"))
     links = stored(verify(best.toDF("a", "b")), "verified")
-    groups = stored(components(links), "groups")
+    groups = components(links)
 
     # What is left: members of a band outside its largest component, against the other components.
     placed = members.join(groups, members.doc_id == groups.node, "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
@@ -208,7 +210,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.
     right = tiles.selectExpr("*", "false as left", "explode(sequence(0, tall - 1)) as row", "pmod(xxhash64(doc_id), wide) as column")
     rows = left.unionAll(right).join(classes, "doc_id").join(texts, "doc_id").select("band", "row", "column", "left", "doc_id", "component", "signature", "text")
     more = stored(rows.groupBy("band", "row", "column").applyInArrow(_links_in_tile(width, similarity, miss), "a long, b long").distinct(), "verified")
-    groups = stored(components(links.unionAll(more)), "groups")
+    groups = components(links.unionAll(more))
 
     of_class = ids.join(groups, ids.class_id == groups.node, "left").select("set_key", F.coalesce("component", "class_id").alias("component_id"))
     result = sketches.drop("signature").join(of_class, "set_key", "left")
