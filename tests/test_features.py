@@ -106,3 +106,14 @@ def test_saved_features_transform_as_before(spark, small_dir):
     out = jobs.save_and_reload_features(spark, small_dir)
     assert out.where("NOT same_as_before").count() == 0
     assert out.count() == read_table(spark, small_dir, "survey_test").count()
+
+
+def test_pca_features_are_the_scaled_inputs_on_numpy_components(spark, tiny_dir):
+    train = read_table(spark, tiny_dir, "survey_train")
+    scored = features.pca_pipeline().fit(train).transform(train).select("full_vec", "numeric_vec", "numeric_scaled", "features").collect()
+    full, raw, scaled, found = (np.array([row[name].toArray() for row in scored]) for name in scored[0].__fields__)
+    assert np.allclose(scaled, raw / raw.std(axis=0, ddof=1))
+    assert np.allclose(full[:, -raw.shape[1] :], scaled)
+    values, vectors = np.linalg.eigh(np.cov(full.T))
+    expected = full @ vectors[:, np.argsort(-values)[:10]]
+    assert np.allclose(np.abs(found), np.abs(expected), atol=1e-6)

@@ -19,6 +19,12 @@ def test_single_models_clear_floor(spark, small_dir, job, floor):
     assert row["n_train"] > row["n_test"] > 0
 
 
+@pytest.mark.parametrize("job", [training.train_random_forest, training.train_gbt, training.train_mlp])
+def test_other_models_clear_floor_on_few_rows(spark, tiny_dir, job):
+    row = job(spark, tiny_dir).first()
+    assert row["auc"] >= 0.75 and 0 <= row["accuracy"] <= 1
+
+
 def test_grid_search_marks_one_best(spark, tiny_dir):
     rows = training.grid_search_cv(spark, tiny_dir, folds=3).collect()
     assert len(rows) == 9 and sum(r["is_best"] for r in rows) == 1

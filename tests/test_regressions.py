@@ -84,6 +84,9 @@ def test_training_input_keeps_rows_and_spreads_large_ones(spark):
     frame = models.training_frame(spark.range(2_000_000).selectExpr("id", "rand(1) as x", "rand(2) as y").coalesce(1))
     assert frame.count() == 2_000_000 and frame.rdd.getNumPartitions() > 1
     frame.unpersist()
+    small = models.training_frame(spark.range(10_000).repartition(8))
+    assert small.count() == 10_000 and small.rdd.getNumPartitions() <= 2
+    small.unpersist()
 
 
 def test_segment_gaps_and_delay_outliers(spark, small_dir):
