@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabinlens.operators import cleaning
-from cabinlens.roles import SURVEY
+from cabinlens.operators.repair import repair
+from cabinlens.operators.snapshot import latest_per_key
+from cabinlens.roles import ALLOWED_VALUES, NUMERIC_RANGES, PREDICTORS, SURVEY
 from cabinlens.sources.schemas import SURVEY_SCHEMA
 from cabinlens.sources.sinks import read_csv, write_csv
 from cabinlens.sources.tables import read_table
@@ -13,6 +16,8 @@ from cabinlens.workspace import fresh_folder
 
 NUMERIC = SURVEY.numeric
 FILLED = SURVEY.continuous  # age, flight_distance, departure_delay, arrival_delay
+# The texts that each text column may hold.
+_TEXTS = {**ALLOWED_VALUES, SURVEY.target: (SURVEY.positive, SURVEY.negative)}
 
 
 def _train(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,3 +105,39 @@ def clean_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned = df.withColumn("arrival_delay", cleaning.filled("arrival_delay", fill)) if fill is not None else df
     write_csv(cleaned, f"{out}/cleaned")
     return read_csv(spark, f"{out}/cleaned", SURVEY_SCHEMA)
+
+
+def repair_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both survey tables as one, repaired and written: the latest response of each respondent.
+
+    Spelling variants of the listed texts become those texts, other texts and impossible numbers
+    become null, and ``repairs`` names the columns that changed.
+    """
+    sides = [
+        latest_per_key(read_table(spark, tables_dir, f"survey_{side}"), "id", ["submitted_at"]).select(F.lit(side).alias("dataset"), "*")
+        for side in ("train", "test")
+    ]
+    out = fresh_folder(spark, tables_dir, "repaired_responses")
+    repaired = repair(sides[0].unionByName(sides[1]), _TEXTS, NUMERIC_RANGES)
+    repaired.write.parquet(out)
+    return spark.read.schema(repaired.schema).parquet(out)
+
+
+_REPAIRED = {
+    name: f"CASE translate(lower({name}), ' -', '') " + " ".join(f"WHEN '{text.lower().replace(' ', '')}' THEN '{text}'" for text in texts) + " END"
+    for name, texts in _TEXTS.items()
+} | {name: f"CASE WHEN NOT isnan({name}::DOUBLE) AND {name} BETWEEN {low} AND {high} THEN {name} END" for name, (low, high) in NUMERIC_RANGES.items()}
+_REPAIRED_ORDER = [*PREDICTORS, SURVEY.target]
+
+REPAIR_RESPONSES_SQL = f"""
+WITH latest AS (
+  SELECT 'train' AS dataset, * FROM survey_train QUALIFY row_number() OVER (PARTITION BY id ORDER BY submitted_at DESC) = 1
+  UNION ALL
+  SELECT 'test' AS dataset, * FROM survey_test QUALIFY row_number() OVER (PARTITION BY id ORDER BY submitted_at DESC) = 1
+)
+SELECT dataset, id, submitted_at, loaded_at, origin, comment,
+  {", ".join(f"{_REPAIRED[name]} AS {name}" for name in _REPAIRED_ORDER)},
+  list_filter([{", ".join(f"CASE WHEN {name} IS DISTINCT FROM ({_REPAIRED[name]}) THEN '{name}' END" for name in _REPAIRED_ORDER)}],
+    lambda name: name IS NOT NULL) AS repairs
+FROM latest
+"""

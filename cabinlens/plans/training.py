@@ -10,12 +10,15 @@ checkpoint folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabinlens.functions.columns import label_of
-from cabinlens.operators import features, models
+from cabinlens.functions.columns import label_of, split_bucket, vector_element
+from cabinlens.operators import evaluation, features, models
 from cabinlens.operators.sampling import split_sides
 from cabinlens.roles import SURVEY
 from cabinlens.sources.tables import read_table
@@ -40,6 +43,16 @@ ROBUST_GRIDS = {
     "gbt": ({"seed": SEED}, [("maxIter", [10, 20]), ("maxDepth", [4, 6])], 10),
 }
 
+# One setting of each notebook grid, with which the models are compared on growing training sets.
+GROWTH_SETTINGS = {
+    "logistic_regression": {"maxIter": 500, "regParam": 0.001, "elasticNetParam": 0.0},
+    "mlp": {"maxIter": 200, "seed": 123, "hidden": [16]},
+    "random_forest": {"seed": SEED, "numTrees": 50, "maxDepth": 8},
+    "gbt": {"seed": SEED, "maxIter": 10, "maxDepth": 4},
+}
+# Shares of the respondents to train on.
+GROWTH_SHARES = (0.1, 0.3, 1.0)
+
 # Grids of the script preset, each over 3 folds with the features refitted per fold.
 PCA_GRIDS = {
     "logistic_regression": [("regParam", [0.01, 0.1]), ("elasticNetParam", [0.0, 0.5])],
@@ -247,3 +260,35 @@ def train_robust_models(spark: SparkSession, tables_dir: str, grids: dict = ROBU
         results,
         "model string, best_params string, cv_auc double, holdout_auc double, accuracy double, precision double, recall double, f1 double",
     )
+
+
+def overfitting_check(spark: SparkSession, tables_dir: str, shares: tuple[float, ...] = GROWTH_SHARES) -> DataFrame:
+    """Training and hold-out AUC of the four notebook classifiers as the share of respondents grows.
+
+    A hash of the id draws the respondents, so smaller sets lie within larger ones and all models
+    get the same.  Features are fitted anew on each set.  A wide gap means overfitting, and a
+    hold-out AUC that still rises with the share means that more responses would help.
+    """
+    train, test = (labelled(read_table(spark, tables_dir, name)) for name in ("survey_train", "survey_test"))
+    scored, sizes = [], []
+    for share in shares:
+        drawn = train.where(split_bucket("id", SEED, 1000) < round(1000 * share))
+        feature_model = features.robust_pipeline().fit(drawn)
+        drawn_x = models.training_frame(feature_model.transform(drawn).select("features", "label"))
+        try:
+            width = models.vector_width(drawn_x, "features")
+            with ThreadPoolExecutor(len(GROWTH_SETTINGS)) as pool:
+                fits = pool.map(lambda name: _classifier(name, width, GROWTH_SETTINGS[name]).fit(drawn_x), GROWTH_SETTINGS)
+                fitted = dict(zip(GROWTH_SETTINGS, fits))
+            sizes.append((share, drawn_x.count()))
+        finally:
+            drawn_x.unpersist()
+        for side, rows in (("train", drawn), ("holdout", test)):
+            inputs = feature_model.transform(rows).select("features", "label")
+            for name, model in fitted.items():
+                score = vector_element("probability", 1).alias("score")
+                scored.append(model.transform(inputs).select(F.lit(name).alias("model"), F.lit(share).alias("share"), F.lit(side).alias("side"), score, "label"))
+    auc = evaluation.roc_auc(reduce(DataFrame.unionAll, scored), ["model", "share", "side"])
+    sides = [F.max(F.when(F.col("side") == side, F.col("auc"))).alias(f"{side}_auc") for side in ("train", "holdout")]
+    found = auc.groupBy("model", "share").agg(*sides).join(F.broadcast(spark.createDataFrame(sizes, "share double, training_rows long")), "share")
+    return found.select("model", "share", "training_rows", "train_auc", "holdout_auc", (F.col("train_auc") - F.col("holdout_auc")).alias("gap"))

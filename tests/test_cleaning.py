@@ -6,8 +6,9 @@ import math
 
 
 from cabinlens.operators import cleaning
+from cabinlens.operators.repair import repair
 from cabinlens.plans import cleaning as cleaning_jobs
-from cabinlens.roles import SURVEY
+from cabinlens.roles import ALLOWED_VALUES, NUMERIC_RANGES, SURVEY
 from cabinlens.sources.tables import read_table
 from tests.oracle import assert_same, duck
 
@@ -139,3 +140,22 @@ def test_csv_with_blank_index_header(spark, tmp_path):
     assert df.columns == ["_c0", "id", "A/B c"]
     assert drop_index_columns(df).columns == ["id", "A/B c"]
     assert drop_index_columns(df, key="id").columns == ["A/B c"]
+
+
+def test_repaired_responses_match_sql_and_stay_as_they_are(spark, small_dir):
+    repaired = cleaning_jobs.repair_responses(spark, small_dir)
+    assert_same(repaired, duck(small_dir), cleaning_jobs.REPAIR_RESPONSES_SQL)
+    again = repair(repaired.drop("repairs"), ALLOWED_VALUES, NUMERIC_RANGES)
+    assert again.where("size(repairs) > 0").isEmpty()
+
+
+def test_repair_of_single_values(spark):
+    rows = [("eco-PLUS ", 0.0), (" business", float("nan")), ("First", -1.0), (None, None), ("Eco", 2000.0)]
+    found = repair(spark.createDataFrame(rows, "travel_class string, arrival_delay double"), {"travel_class": ALLOWED_VALUES["travel_class"]}, {"arrival_delay": (0, 2000)})
+    assert [tuple(r) for r in found.collect()] == [
+        ("Eco Plus", 0.0, ["travel_class"]),
+        ("Business", None, ["travel_class", "arrival_delay"]),
+        (None, None, ["travel_class", "arrival_delay"]),
+        (None, None, []),
+        ("Eco", 2000.0, []),
+    ]

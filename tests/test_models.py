@@ -100,3 +100,15 @@ def test_score_form_requests(spark, small_dir):
     for r in out.where("is_valid").collect():
         assert r["outcome"] == ("Satisfied" if r["prediction"] == 1.0 else "Neutral or Dissatisfied")
         assert 50 <= r["confidence_pct"] <= 100
+
+
+def test_overfitting_check_on_growing_training_sets(spark, small_dir):
+    rows = training.overfitting_check(spark, small_dir).collect()
+    assert len(rows) == 12 and len({(r.model, r.share) for r in rows}) == 12
+    sizes = {share: {r.training_rows for r in rows if r.share == share} for share in (0.1, 0.3, 1.0)}
+    (small,), (middle,), (whole,) = sizes.values()
+    assert whole == training.labelled(read_table(spark, small_dir, "survey_train")).count()
+    assert abs(small / whole - 0.1) < 0.05 and abs(middle / whole - 0.3) < 0.05
+    for r in rows:
+        assert r.gap == pytest.approx(r.train_auc - r.holdout_auc)
+        assert r.share < 1 or r.holdout_auc >= 0.8
