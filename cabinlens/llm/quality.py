@@ -183,6 +183,10 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_low_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents that score at least one half, with all their columns."""
-    low = score_quality(documents, fit_quality(documents, labels)).where("score < 0.5").select("doc_id").distinct()
-    return documents.join(low, "doc_id", "left_anti").select(documents.columns)
+    """Documents that score at least one half, with all their columns.
+
+    Rows are judged by their own text, so a missing or repeated ``doc_id`` makes no difference.
+    """
+    by_text = documents.select(F.xxhash64("text").alias("doc_id"), "text")
+    low = score_quality(by_text, fit_quality(documents, labels)).where("score < 0.5").select(F.col("doc_id").alias("__low")).distinct()
+    return documents.join(low, F.xxhash64("text") == F.col("__low"), "left_anti")

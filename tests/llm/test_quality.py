@@ -23,6 +23,15 @@ def test_held_out_documents_are_told_apart(spark):
     assert kept.columns[-1] == "score" and {r.doc_id for r in kept.collect()} == {k for k, s in scores.items() if s >= 0.5}
 
 
+def test_rows_without_or_with_repeated_ids_are_judged_by_their_text(spark):
+    frame = documents(spark, [good(k) if k % 3 else bad(k) for k in range(75)])
+    labels = spark.createDataFrame([(k, int(k % 3 > 0)) for k in range(75)], "doc_id long, quality int")
+    # Rows made up for the test.
+    odd = spark.createDataFrame([(k, text) for k in (None, 1000) for text in (good(200), bad(200))], "doc_id long, text string")
+    kept = drop_low_quality(frame.unionByName(odd, allowMissingColumns=True), labels).where("doc_id is null or doc_id = 1000")
+    assert {tuple(r) for r in kept.select("doc_id", "text").collect()} == {(None, good(200)), (1000, good(200))}
+
+
 def test_no_labels_and_no_documents(spark):
     frame, labels = documents(spark, ["a", None]), spark.createDataFrame([], "doc_id long, quality int")
     assert [r.score for r in score_quality(frame, fit_quality(frame, labels)).collect()] == [0.5, 0.5]
