@@ -27,7 +27,7 @@ PASS_BYTES = 1 << 20
 #: Items that share one index, about 0.25 MB.
 INDEX_ITEMS = 8
 #: Windows that are fingerprinted at once, few enough for the processor's cache.
-STEP = 1 << 14
+STEP = 1 << 15
 _VALUES = np.arange(1 << 16, dtype=np.uint16)
 #: What to flip in a block to get all blocks that differ from it in few enough bits.
 _FLIPS = _VALUES[np.bitwise_count(_VALUES) <= RADIUS // BLOCKS]
@@ -60,7 +60,8 @@ class Index:
         for block in range(1, BLOCKS):
             maybe |= self.close[block][blocks[:, block]]
         at = np.flatnonzero(maybe)
-        item, found = np.nonzero(np.bitwise_count(self.bits[:, None] ^ bits[at]) <= RADIUS)
+        near = np.bitwise_count(self.bits[:, None] ^ bits[at]) <= RADIUS
+        item, found = np.divmod(np.flatnonzero(near), max(1, len(at)))
         return at[found], self.items[item]
 
 
@@ -87,11 +88,14 @@ class Items:
                 numbers, sums = zip(*items[first : first + INDEX_ITEMS])
                 self.indexes.append(Index(length, list(numbers), fingerprints(np.array(sums))))
 
-    def candidates(self, found: Words, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(first words, items) of all windows near an item; a text shorter than the item is one window."""
+    def candidates(self, found: Words, total: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(first words, items) of all windows near an item; a text shorter than the item is one window.
+
+        ``total`` is the running hash of the words found.
+        """
         if not self.indexes or len(found.codes) < 2:
             return
-        pairs = windows(running(found.codes), 2)
+        pairs = windows(total, 2)
         sizes = np.diff(found.bounds)
         room = np.repeat(found.bounds[1:], sizes) - np.arange(len(found.codes))
         longest = self.indexes[-1].length
@@ -99,14 +103,14 @@ class Items:
         small = np.min_scalar_type(-longest)
         for first in range(0, len(pairs), STEP):
             part = signs(pairs[first : first + STEP + longest])
-            total = np.zeros((len(part) + 1, 64), small)
-            np.cumsum(part, axis=0, dtype=small, out=total[1:])
+            sums = np.zeros((len(part) + 1, 64), small)
+            np.cumsum(part, axis=0, dtype=small, out=sums[1:])
             length, bits = 0, None
             for index in self.indexes:
                 if index.length != length:
                     length = index.length
-                    count = max(0, min(STEP, len(total) - length + 1))
-                    bits = fingerprints(total[length - 1 : length - 1 + count] - total[:count])
+                    count = max(0, min(STEP, len(sums) - length + 1))
+                    bits = fingerprints(sums[length - 1 : length - 1 + count] - sums[:count])
                 at, item = index.near(bits)
                 inside = room[first + at] >= length
                 yield first + at[inside], item[inside]
@@ -133,9 +137,10 @@ def _search(rows: pa.Table, width: int, least: float):
         items = Items(rows, width)
         for texts in slices(batches):
             found = words(texts, lower=True)
-            grams = windows(running(found.codes), width)
+            total = running(found.codes)
+            grams = windows(total, width)
             best: dict[tuple[int, int], tuple[float, int]] = {}
-            for starts, near in items.candidates(found, least):
+            for starts, near in items.candidates(found, total, least):
                 owners = np.searchsorted(found.bounds, starts, side="right") - 1
                 for start, row, item in zip(starts.tolist(), owners.tolist(), near.tolist()):
                     size = min(len(items.grams[item]), int(found.bounds[row + 1]) - start - width + 1)
