@@ -89,6 +89,16 @@ def test_training_input_keeps_rows_and_spreads_large_ones(spark):
     small.unpersist()
 
 
+def test_large_training_input_has_partitions_by_cores(spark, monkeypatch):
+    monkeypatch.setattr(models, "TRAINING_PARTITION", "100k")
+    frame = models.training_frame(spark.range(1_000_000).selectExpr("id", "rand(1) as x", "rand(2) as y"))
+    cores = spark.sparkContext.defaultParallelism
+    assert frame.count() == 1_000_000 and cores <= frame.rdd.getNumPartitions() <= 2 * cores
+    assert models.fits_at_once(frame, 16) == 2
+    frame.unpersist()
+    assert models.fits_at_once(spark.range(10).coalesce(1), 16) == min(16, 2 * cores)
+
+
 def test_segment_gaps_and_delay_outliers(spark, small_dir):
     rows = survey_reports.segment_service_gap(spark, small_dir).collect()
     train = spark.read.parquet(f"{small_dir}/survey_train.parquet").where("satisfaction in ('satisfied', 'neutral or dissatisfied')")
