@@ -2,7 +2,7 @@
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from cabinlens.operators import logistic, models
@@ -41,3 +41,17 @@ def test_search_passes_over_the_rows_a_few_times(spark, monkeypatch, tmp_path):
     best = maps[max(range(4), key=lambda i: tuned.avgMetrics[i])]
     assert {loaded.getParam(p.name): v for p, v in best.items()} == {p: loaded.getOrDefault(p) for p in map(loaded.getParam, ("regParam", "elasticNetParam"))}
     assert loaded.coefficients == tuned.bestModel.coefficients
+
+
+def test_rows_are_read_once_however_many_steps_a_fit_takes(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    rows = _rows(spark).select("fold", "label", vector_to_array("features").alias("x"))
+    rows = rows.mapInArrow(seen, rows.schema).select("fold", "label", array_to_vector("x").alias("features"))
+    weights = logistic.fit_together(rows, [(0.001, 0.5), (0.1, 0.0)], 3, 100, fold="fold")
+    assert weights.shape == (4, 2, 5) and reads.value == 3000
