@@ -125,3 +125,13 @@ def test_running_sums_spread_piled_up_scores(spark):
         wins += below * label
         below += 1 - label
     assert abs(auc - wins / (below * (n - below))) < 1e-12
+
+
+def test_auc_of_many_ranges_and_null_groups_writes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", None)
+    rows = [(group, place, k % 90 / 90, float(k * 7 % 11 > k % 90 / 10)) for k in range(900) for group, place in (("a", 1), ("a", 2), (None, 1))]
+    pairs = spark.createDataFrame(rows, "g string, k int, score double, label double")
+    wins = [(x > y) + (x == y) / 2 for _, _, x, one in rows[::3] if one for _, _, y, other in rows[::3] if not other]
+    found = evaluation.roc_auc(pairs, ["g", "k"], sums={"n": F.lit(1)}).collect()
+    assert {(r.g, r.k, r.n) for r in found} == {("a", 1, 900), ("a", 2, 900), (None, 1, 900)}
+    assert all(r.auc == pytest.approx(sum(wins) / len(wins)) for r in found)
